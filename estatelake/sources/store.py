@@ -123,3 +123,25 @@ def remove_own_folders(spark: SparkSession, paths: list[str]) -> None:
     for p in paths:
         fs, hp, _ = _fs(spark, p)
         fs.delete(hp, True)
+
+
+def replace_day_partitions(spark: SparkSession, fresh: DataFrame, path: str,
+                           first_day: datetime.date, last_day: datetime.date) -> None:
+    """Replace the ``day=`` folders from ``first_day`` to ``last_day`` of a table at ``path``.
+
+    Days present in ``fresh`` are overwritten with dynamic partition overwrite;
+    days in the range that ``fresh`` lacks are removed, because an overwrite
+    never clears a partition it has no rows for.
+    """
+    fresh.repartitionByRange("day").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    written = {r["day"] for r in fresh.select("day").distinct().collect()}
+    fs, hroot, jvm = _fs(spark, path)
+    stale = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if name.startswith("day="):
+            day = datetime.date.fromisoformat(name.split("=", 1)[1])
+            if first_day <= day <= last_day and day not in written:
+                stale.append(status.getPath().toString())
+    remove_own_folders(spark, stale)
