@@ -1,8 +1,9 @@
 """Streaming daily rollup over scrape observations.
 
-Each micro-batch appends its rows to an observation log partitioned by day,
-then recomputes the rollup of exactly the days it touched from that log and
-overwrites those day partitions of the rollup table.  Late rows therefore
+Each micro-batch appends its rows to an observation log partitioned by
+calendar month, then recomputes the rollup of the months it touched from that
+log and overwrites those month partitions of the rollup table (a month holds
+about thirty day buckets, which keeps the number of files per write small).  Late rows therefore
 count in their own day however late they arrive; replays are exact copies and
 are removed when a day is recomputed, so neither a replayed row nor a re-run
 micro-batch is counted twice.  Medians stay exact because every day is
@@ -25,15 +26,16 @@ DAILY_COLUMNS = ["day", "postal_code", "city", "property_type", "listing_count",
 
 def apply_micro_batch(spark: SparkSession, batch: DataFrame, log_path: str, out_path: str,
                       approx: bool = False) -> None:
-    rows = batch.withColumn("day", F.to_date("scraped_at"))
-    days = [r["day"] for r in rows.select("day").distinct().collect()]
-    if not days:
+    rows = batch.withColumn("month", F.date_format("scraped_at", "yyyy-MM"))
+    months = [r["month"] for r in rows.select("month").distinct().collect()]
+    if not months:
         return
-    rows.repartitionByRange("day").write.mode("append").partitionBy("day").parquet(log_path)
-    log = spark.read.parquet(log_path).filter(F.col("day").isin(days))
-    fresh = daily_price_stats(log.drop("day").dropDuplicates(), approx=approx)
-    (fresh.select(*DAILY_COLUMNS).repartitionByRange("day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out_path))
+    rows.repartitionByRange("month").write.mode("append").partitionBy("month").parquet(log_path)
+    log = spark.read.parquet(log_path).filter(F.col("month").isin(months))
+    fresh = daily_price_stats(log.drop("month").dropDuplicates(), approx=approx)
+    (fresh.select(*DAILY_COLUMNS).withColumn("month", F.date_format("day", "yyyy-MM"))
+     .repartitionByRange("month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out_path))
 
 
 def daily_price_stats_stream(spark: SparkSession, observations_stream: DataFrame, state_dir: str,
