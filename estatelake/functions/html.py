@@ -221,13 +221,8 @@ def search_cards(html: str) -> list[dict]:
     return cards
 
 
-def count_cards(html: str) -> int:
-    """Number of cards with an id on a search page, as ``search_cards`` finds them."""
-    return len(search_cards(html))
-
-
 BASIC_CARD_FIELDS = ["position", "source_id", "url", "address", "location", "price_text",
-                     "size_text", "rooms_text"]
+                     "size_text", "rooms_text", "card_text"]
 
 
 def basic_cards(html: str) -> list[dict]:
@@ -258,6 +253,7 @@ def basic_cards(html: str) -> list[dict]:
                 "price_text": price.text(strip=False),
                 "size_text": size_el.text(strip=False) if size_el is not None else None,
                 "rooms_text": rooms_el.text(strip=False) if rooms_el is not None else None,
+                "card_text": item.text(sep=" ", strip=True),
             })
         except Exception:
             continue

@@ -27,7 +27,7 @@ _CARD_SCHEMA = ("crawl_id bigint, page int, city string, fetched_at timestamp, p
 
 _BASIC_SCHEMA = ("crawl_id bigint, page int, city string, fetched_at timestamp, position int, "
                  "source_id string, url string, address string, location string, price_text string, "
-                 "size_text string, rooms_text string")
+                 "size_text string, rooms_text string, card_text string")
 
 
 def _cards_of_pages(batches):
@@ -56,13 +56,6 @@ def _basic_cards_of_pages(batches):
         yield pd.DataFrame(out, columns=["crawl_id", "page", "city", "fetched_at"] + H.BASIC_CARD_FIELDS)
 
 
-def _card_counts(batches):
-    for pdf in batches:
-        counts = [None if h is None else H.count_cards(h) for h in pdf["html"]]
-        yield pd.DataFrame({"crawl_id": pdf["crawl_id"], "page": pdf["page"], "city": pdf["city"],
-                            "has_html": pdf["html"].notna(), "cards": counts})
-
-
 def first_nonzero_price(texts: Column) -> Column:
     """The first candidate text whose parsed price is non-zero, as decimal(12,2)."""
     prices = F.transform(texts, lambda t: parse_price(t))
@@ -123,16 +116,25 @@ def extract_cards_basic(pages: DataFrame) -> DataFrame:
         .try_cast("int").alias("size_m2"),
         F.get(F.split(F.trim("rooms_text"), r"\s+"), 0).try_cast("int").alias("rooms"),
         postal_code_from_address(F.trim("address")).alias("postal_code"),
-        property_type_from_text("address").alias("property_type"),
+        property_type_from_text("card_text", "address").alias("property_type"),
         F.col("fetched_at").alias("listed_date"),
         F.col("fetched_at").alias("scraped_at"))
 
 
-def page_card_counts(pages: DataFrame) -> DataFrame:
-    """Card count of every fetched page, counted as ``extract_cards`` counts them."""
-    ship_package(pages.sparkSession)
-    return pages.select("crawl_id", "page", "city", "html").mapInPandas(
-        _card_counts, "crawl_id bigint, page int, city string, has_html boolean, cards bigint")
+def _paginate(pages: DataFrame, counts: DataFrame, max_pages: int) -> DataFrame:
+    """Pages kept per crawl from (crawl_id, page, city, has_html, cards) counts."""
+    w = Window.partitionBy("crawl_id")
+    stop = F.min(F.when(F.col("has_html") & (F.col("cards") == 0), F.col("page"))).over(w)
+    return (counts.withColumn("_stop", stop)
+            .filter(F.col("has_html") & (F.col("_stop").isNull() | (F.col("page") < F.col("_stop"))))
+            .select("crawl_id", "city", "page", F.col("cards").cast("bigint")))
+
+
+def _counts_from_cards(pages: DataFrame, cards: DataFrame) -> DataFrame:
+    per_page = cards.groupBy("crawl_id", "page").agg(F.count(F.lit(1)).alias("cards"))
+    return (pages.select("crawl_id", "page", "city", F.col("html").isNotNull().alias("has_html"))
+            .join(per_page, ["crawl_id", "page"], "left")
+            .withColumn("cards", F.coalesce("cards", F.lit(0)).cast("bigint")))
 
 
 def cut_pagination(pages: DataFrame, max_pages: int = 5) -> DataFrame:
@@ -142,18 +144,22 @@ def cut_pagination(pages: DataFrame, max_pages: int = 5) -> DataFrame:
     are skipped and do not end the crawl.  The window covers at most
     ``max_pages`` rows per crawl.
     """
-    counts = page_card_counts(pages.filter(F.col("page") <= max_pages))
-    w = Window.partitionBy("crawl_id")
-    stop = F.min(F.when(F.col("has_html") & (F.col("cards") == 0), F.col("page"))).over(w)
-    return (counts.withColumn("_stop", stop)
-            .filter(F.col("has_html") & (F.col("_stop").isNull() | (F.col("page") < F.col("_stop"))))
-            .select("crawl_id", "city", "page", F.col("cards").cast("bigint")))
+    pages = pages.filter(F.col("page") <= max_pages)
+    return _paginate(pages, _counts_from_cards(pages, extract_cards(pages)), max_pages)
 
 
-def kept_pages(pages: DataFrame, max_pages: int = 5) -> DataFrame:
-    """The search pages themselves (with html) that pagination keeps."""
-    keep = cut_pagination(pages, max_pages).select("crawl_id", "page")
-    return pages.join(keep, ["crawl_id", "page"], "left_semi")
+def paginated_cards(pages: DataFrame, max_pages: int, basic: bool = False) -> DataFrame:
+    """Cards of the pages that pagination keeps, parsing every page once.
+
+    Cards are extracted once for all pages up to ``max_pages``; the page
+    counts used for cutting come from the same cards (counted as
+    ``extract_cards`` counts them), and only cards of kept pages remain.
+    """
+    pages = pages.filter(F.col("page") <= max_pages)
+    cards = (extract_cards_basic(pages) if basic else parsed_cards(pages)).persist()
+    counting = cards if not basic else extract_cards(pages)
+    kept = _paginate(pages, _counts_from_cards(pages, counting), max_pages)
+    return cards.join(kept.select("crawl_id", "page"), ["crawl_id", "page"], "left_semi")
 
 
 # Attribute holding the map position on detail pages; its value is JSON.
@@ -182,17 +188,12 @@ def extract_coordinates(detail_pages: DataFrame) -> DataFrame:
     """Latitude and longitude from the first map configuration of each detail page.
 
     NULL when the page failed, has no such element, or its value is not JSON
-    with numeric ``lat`` / ``lng``.  Later elements are never consulted.
+    with numeric ``lat`` / ``lng`` (a quoted number is not a number).  Later
+    elements are never consulted.
     """
-    conf = map_config(F.col("html"))
-    parsed = F.from_json(conf, "map<string,string>")
-    lat = F.when(conf.isNotNull(), parsed["lat"])
-    lng = F.when(conf.isNotNull(), parsed["lng"])
-    number = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
-    return detail_pages.select(
-        "url", "fetched_at",
-        F.when(lat.rlike(number), lat.try_cast("double")).alias("latitude"),
-        F.when(lng.rlike(number), lng.try_cast("double")).alias("longitude"))
+    parsed = F.from_json(map_config(F.col("html")), "struct<lat: double, lng: double>")
+    return detail_pages.select("url", "fetched_at", parsed["lat"].alias("latitude"),
+                               parsed["lng"].alias("longitude"))
 
 
 def enrich_listing_coordinates(listings: DataFrame, coordinates: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def enrich_listing_coordinates_job(spark: SparkSession, root: str) -> DataFrame:
     return extract.enrich_listing_coordinates(read_named(spark, root, "listings"), coords)
 
 
-def _count_per_city(cards: DataFrame, valid_keys: DataFrame, listings: DataFrame) -> DataFrame:
+def _count_per_city(valid_keys: DataFrame, listings: DataFrame) -> DataFrame:
     known = listings.select(*LISTING_KEY).withColumn("_known", F.lit(True))
     keyed = valid_keys.join(known, LISTING_KEY, "left")
     return keyed.groupBy("city").agg(
@@ -62,9 +62,8 @@ def scrape_ingest_run(spark: SparkSession, root: str, as_of: str = AS_OF,
     a new snapshot.  A rerun with the same pages and ``as_of`` changes nothing.
     """
     out = work_dir(spark, "scrape-ingest")
-    pages = extract.kept_pages(_pages(spark, root), max_pages)
-    cards = extract.parsed_cards(pages).withColumn("source", F.lit(PORTAL_SOURCE)) \
-        .withColumn("scraped_at", F.col("fetched_at")).persist()
+    cards = extract.paginated_cards(_pages(spark, root), max_pages) \
+        .withColumn("source", F.lit(PORTAL_SOURCE)).withColumn("scraped_at", F.col("fetched_at"))
     checked = cards.withColumn("reject_reason", staging.reject_reason())
     checked.filter(F.col("reject_reason").isNotNull()).write.mode("errorifexists").parquet(
         f"{out}/rejected_cards")
@@ -76,13 +75,12 @@ def scrape_ingest_run(spark: SparkSession, root: str, as_of: str = AS_OF,
         F.count(F.lit(1)).alias("cards"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
     valid_keys = valid.select("city", *LISTING_KEY).distinct()
-    flows = _count_per_city(per_city_cards.select("city"), valid_keys, listings)
+    flows = _count_per_city(valid_keys, listings)
     report = per_city_cards.join(flows, "city", "left").select(
         "city", F.col("cards").cast("bigint"), F.col("rejected").cast("bigint"),
         F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
         F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated"))
     report.write.mode("errorifexists").parquet(f"{out}/report")
-    cards.unpersist()
     return spark.read.parquet(f"{out}/report")
 
 
@@ -93,19 +91,17 @@ def basic_scrape_ingest(spark: SparkSession, root: str, as_of: str = AS_OF,
     A failed page fetch is skipped; every extracted card is loaded.
     """
     out = work_dir(spark, "basic-scrape-ingest")
-    pages = extract.kept_pages(_pages(spark, root), max_pages)
-    cards = extract.extract_cards_basic(pages).withColumn("source", F.lit(PORTAL_SOURCE)) \
-        .withColumn("fetched_at", F.col("scraped_at")).persist()
+    cards = extract.paginated_cards(_pages(spark, root), max_pages, basic=True) \
+        .withColumn("source", F.lit(PORTAL_SOURCE)).withColumn("fetched_at", F.col("scraped_at"))
     listings = read_named(spark, root, "listings")
     updated = upsert.upsert_listings_basic(listings, cards, as_of,
                                            order_by=["fetched_at", "page", "position"])
     store.write_snapshot(updated, f"{out}/listings")
     per_city = cards.groupBy("city").agg(F.count(F.lit(1)).alias("cards"))
-    flows = _count_per_city(per_city, cards.select("city", *LISTING_KEY).distinct(), listings)
+    flows = _count_per_city(cards.select("city", *LISTING_KEY).distinct(), listings)
     report = per_city.join(flows, "city", "left").select(
         "city", F.col("cards").cast("bigint"),
         F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
         F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated"))
     report.write.mode("errorifexists").parquet(f"{out}/report")
-    cards.unpersist()
     return spark.read.parquet(f"{out}/report")

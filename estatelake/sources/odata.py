@@ -159,10 +159,22 @@ def _stripped_text(v: Column) -> Column:
     return F.when(s.isNull() | (s == "") | (F.lower(s) == "nan"), F.lit(None)).otherwise(out)
 
 
+# Order in which the statistics datasets are collected; fields of the flat
+# table follow this order, then their order within the records.
+DATASET_ORDER = ["house_prices", "sales_volumes", "demographics", "construction"]
+
+
 def field_names(records: DataFrame) -> list[str]:
-    """Sorted distinct field names over all records (a small set, computed by Spark)."""
-    rows = (records.select(F.explode(F.map_keys("record")).alias("name"))
-            .distinct().orderBy("name").collect())
+    """Distinct field names in order of first appearance (dataset order, then record order).
+
+    A small set (one entry per field name), computed by Spark.
+    """
+    rank = F.lit(len(DATASET_ORDER))
+    for i, key in reversed(list(enumerate(DATASET_ORDER))):
+        rank = F.when(F.col("dataset_key") == key, F.lit(i)).otherwise(rank)
+    fields = records.select(rank.alias("d"), F.posexplode(F.map_keys("record")).alias("p", "name"))
+    rows = (fields.groupBy("name").agg(F.min(F.struct("d", "p")).alias("o"))
+            .orderBy("o", "name").collect())
     return [r["name"] for r in rows]
 
 
