@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.functions import html as H
-from estatelake.session import ship_package
+from estatelake.session import ship_package, spread_for_cpu
 from estatelake.functions.text import (parse_price, parse_rooms, parse_size, postal_code_from_address,
                                        property_type_from_text)
 
@@ -69,7 +69,7 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     not the page.
     """
     ship_package(pages.sparkSession)
-    cards = pages.filter(F.col("html").isNotNull()).select(*_PAGE_COLS).mapInPandas(
+    cards = spread_for_cpu(pages.filter(F.col("html").isNotNull()).select(*_PAGE_COLS)).mapInPandas(
         _cards_of_pages, _CARD_SCHEMA)
     return cards.select(
         "crawl_id", "page", "position", "city", "source_id", "url", "address",
@@ -106,7 +106,7 @@ def extract_cards_basic(pages: DataFrame) -> DataFrame:
     The page's fetch time is both the listing date and the scrape time.
     """
     ship_package(pages.sparkSession)
-    cards = pages.filter(F.col("html").isNotNull()).select(*_PAGE_COLS).mapInPandas(
+    cards = spread_for_cpu(pages.filter(F.col("html").isNotNull()).select(*_PAGE_COLS)).mapInPandas(
         _basic_cards_of_pages, _BASIC_SCHEMA)
     return cards.select(
         "crawl_id", "page", "position", "city", "source_id", "url",
@@ -192,7 +192,7 @@ def extract_coordinates(detail_pages: DataFrame) -> DataFrame:
     elements are never consulted.
     """
     parsed = F.from_json(map_config(F.col("html")), "struct<lat: double, lng: double>")
-    return detail_pages.select("url", "fetched_at", parsed["lat"].alias("latitude"),
+    return spread_for_cpu(detail_pages).select("url", "fetched_at", parsed["lat"].alias("latitude"),
                                parsed["lng"].alias("longitude"))
 
 

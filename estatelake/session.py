@@ -87,3 +87,16 @@ def ship_package(spark: SparkSession) -> None:
                                   base_dir=os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def spread_for_cpu(df):
+    """Spread a CPU-heavy step over every core when its input has fewer partitions.
+
+    Large inputs already arrive in many file splits and are left alone (no
+    shuffle); a small input of a few big rows (landed web pages) would
+    otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
