@@ -163,7 +163,7 @@ def paginated_cards(pages: DataFrame, max_pages: int, basic: bool = False) -> Da
 
 
 # Attribute holding the map position on detail pages; its value is JSON.
-_MAP_CONFIG = (r"""<[A-Za-z][^>]*?\sdata-map-config(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+MAP_CONFIG_PATTERN = (r"""<[A-Za-z][^>]*?\sdata-map-config(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 # HTML entities that occur in attribute values, decoded in this order (&amp; last).
 _ENTITIES = [("&quot;", '"'), ("&#34;", '"'), ("&#x22;", '"'), ("&apos;", "'"), ("&#39;", "'"),
@@ -179,8 +179,8 @@ def decode_entities(c: Column) -> Column:
 def map_config(html: Column) -> Column:
     """Raw value of the first element's data-map-config attribute ('' if valueless, NULL if none)."""
     found = html.rlike(r"<[A-Za-z][^>]*?\sdata-map-config")
-    value = F.concat(F.regexp_extract(html, _MAP_CONFIG, 1), F.regexp_extract(html, _MAP_CONFIG, 2),
-                     F.regexp_extract(html, _MAP_CONFIG, 3))
+    value = F.concat(F.regexp_extract(html, MAP_CONFIG_PATTERN, 1), F.regexp_extract(html, MAP_CONFIG_PATTERN, 2),
+                     F.regexp_extract(html, MAP_CONFIG_PATTERN, 3))
     return F.when(found, decode_entities(value))
 
 

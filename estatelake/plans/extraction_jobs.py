@@ -105,3 +105,39 @@ def basic_scrape_ingest(spark: SparkSession, root: str, as_of: str = AS_OF,
         F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated"))
     report.write.mode("errorifexists").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
+
+
+# The map-configuration attribute pattern as a SQL string literal body (quotes doubled).
+_MAP_CONFIG_SQL = extract.MAP_CONFIG_PATTERN.replace("'", "''")
+
+EXTRACT_COORDINATES_SQL = f"""
+WITH a AS (
+  SELECT url, fetched_at,
+         CASE WHEN regexp_matches(html, '<[A-Za-z][^>]*?\\sdata-map-config') THEN
+           replace(replace(replace(replace(replace(replace(replace(replace(replace(
+             regexp_extract(html, '{_MAP_CONFIG_SQL}', 1) || regexp_extract(html, '{_MAP_CONFIG_SQL}', 2)
+             || regexp_extract(html, '{_MAP_CONFIG_SQL}', 3),
+             '&quot;', '"'), '&#34;', '"'), '&#x22;', '"'), '&apos;', ''''), '&#39;', ''''),
+             '&#x27;', ''''), '&lt;', '<'), '&gt;', '>'), '&amp;', '&') END AS v
+  FROM detail_pages)
+SELECT url, fetched_at,
+       CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.lat') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+            THEN CAST(json_extract(v, '$.lat') AS DOUBLE) END AS latitude,
+       CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.lng') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+            THEN CAST(json_extract(v, '$.lng') AS DOUBLE) END AS longitude
+FROM a
+"""
+
+ENRICH_LISTING_COORDINATES_SQL = f"""
+WITH c AS ({EXTRACT_COORDINATES_SQL}),
+p AS (SELECT url, arg_max(latitude, (fetched_at, latitude)) AS lat, arg_max(longitude, (fetched_at, latitude)) AS lng
+      FROM c WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY url)
+SELECT l.id,
+       CASE WHEN l.latitude IS NOT NULL AND l.longitude IS NOT NULL THEN l.latitude
+            ELSE CAST(p.lat AS DECIMAL(10, 8)) END AS latitude,
+       CASE WHEN l.latitude IS NOT NULL AND l.longitude IS NOT NULL THEN l.longitude
+            ELSE CAST(p.lng AS DECIMAL(11, 8)) END AS longitude,
+       CASE WHEN l.latitude IS NOT NULL AND l.longitude IS NOT NULL THEN 'store'
+            WHEN p.url IS NOT NULL THEN 'detail_page' END AS coordinates_source
+FROM listings l LEFT JOIN p ON l.url = p.url
+"""

@@ -117,3 +117,92 @@ def apply_retention_job(spark: SparkSession, root: str, as_of: str = AS_OF,
 
 def find_orphans_job(spark: SparkSession, root: str) -> DataFrame:
     return find_orphans(read_named(spark, root, "observations"), read_named(spark, root, "listings"))
+
+
+_LISTING_COLS = ", ".join(LISTINGS_SCHEMA.fieldNames())
+
+SCAN_LISTINGS_SQL = f"""
+SELECT {_LISTING_COLS} FROM listings WHERE scraped_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00'
+"""
+
+APPLY_RETENTION_SQL = f"""
+SELECT {_LISTING_COLS} FROM listings
+WHERE CAST(date_trunc('week', timezone('UTC', scraped_at)) AS DATE) + INTERVAL 7 DAY
+      > TIMESTAMP '2024-01-01 00:00:00'
+"""
+
+WRITE_WEEKLY_PARTITIONS_SQL = """
+SELECT CAST(date_trunc('week', timezone('UTC', scraped_at)) AS DATE) AS scraped_week, count(*) AS rows
+FROM listings GROUP BY 1
+"""
+
+CURRENT_STATE_SQL = """
+SELECT source, source_id, f.address, f.city, f.postal_code, l.price, l.scraped_at, first_seen, observations
+FROM (SELECT source, source_id,
+             arg_min(struct_pack(address := address, city := city, postal_code := postal_code), seq) AS f,
+             arg_max(struct_pack(price := price, scraped_at := scraped_at), seq) AS l,
+             min(scraped_at) AS first_seen, count(DISTINCT seq) AS observations
+      FROM observations GROUP BY source, source_id)
+"""
+
+VALIDATE_LISTINGS_SQL = """
+SELECT seq, source, source_id, r IS NULL AS valid, r AS reject_reason FROM (
+  SELECT *, CASE
+    WHEN source_id IS NULL OR source_id = '' THEN 'missing_source_id'
+    WHEN address IS NULL OR address = '' THEN 'missing_address'
+    WHEN city IS NULL OR city = '' THEN 'missing_city'
+    WHEN price <> 0 AND price < 50000 THEN 'price_below_min'
+    WHEN price <> 0 AND price > 5000000 THEN 'price_above_max' END AS r
+  FROM observations)
+"""
+
+STAGE_LISTINGS_SQL = """
+SELECT id AS listing_id, source, source_id, address, postal_code, city, province, latitude, longitude,
+       property_type, listing_type, price, size_m2, rooms, bedrooms, bathrooms, build_year, energy_label,
+       has_garden, has_parking, scraped_at,
+       CAST(CAST((CAST(price * 100 AS BIGINT) * 2 + size_m2) // (2 * size_m2) AS DECIMAL(18, 0)) * 0.01
+            AS DECIMAL(18, 2)) AS price_per_m2,
+       CAST(2025 - build_year AS INTEGER) AS property_age,
+       CASE WHEN price < 200000 THEN 'budget' WHEN price < 400000 THEN 'mid-range'
+            WHEN price < 750000 THEN 'premium' ELSE 'luxury' END AS price_category,
+       CASE WHEN size_m2 < 75 THEN 'small' WHEN size_m2 < 120 THEN 'medium'
+            WHEN size_m2 < 200 THEN 'large' ELSE 'extra-large' END AS size_category
+FROM listings WHERE price > 0 AND size_m2 > 0
+"""
+
+STAGE_INCREMENTAL_SQL = f"""
+WITH s AS ({STAGE_LISTINGS_SQL}),
+t AS (SELECT * FROM s WHERE scraped_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+n AS (SELECT * FROM s WHERE scraped_at > (SELECT max(scraped_at) FROM t))
+SELECT * FROM t WHERE listing_id NOT IN (SELECT listing_id FROM n)
+UNION ALL SELECT * FROM n
+"""
+
+FIND_ORPHANS_SQL = """
+SELECT o.source, o.source_id, count(*) AS rows FROM observations o
+WHERE NOT EXISTS (SELECT 1 FROM listings l WHERE l.source = o.source AND l.source_id = o.source_id)
+GROUP BY o.source, o.source_id
+"""
+
+LOAD_STATS_SQL = """
+WITH r AS (
+  SELECT *, (source_id IS NULL OR address IS NULL OR city IS NULL OR length(source) > 50
+             OR length(source_id) > 255 OR length(postal_code) > 10 OR length(city) > 100
+             OR length(property_type) > 50 OR length(listing_type) > 20) IS TRUE AS failed
+  FROM observations),
+firsts AS (
+  SELECT source, source_id, arg_min(struct_pack(c := city), seq).c AS city
+  FROM r WHERE NOT failed GROUP BY 1, 2),
+ins AS (
+  SELECT city, count(*) AS n FROM firsts f
+  WHERE NOT EXISTS (SELECT 1 FROM listings l WHERE l.source = f.source AND l.source_id = f.source_id)
+  GROUP BY city),
+per AS (SELECT city, count(*) FILTER (WHERE NOT failed) AS ok, count(*) FILTER (WHERE failed) AS bad
+        FROM r GROUP BY city)
+SELECT per.city, coalesce(ins.n, 0) AS inserted, per.ok - coalesce(ins.n, 0) AS updated, per.bad AS failed
+FROM per LEFT JOIN ins ON per.city IS NOT DISTINCT FROM ins.city
+UNION ALL
+SELECT NULL, (SELECT coalesce(sum(n), 0) FROM ins),
+       (SELECT count(*) FILTER (WHERE NOT failed) FROM r) - (SELECT coalesce(sum(n), 0) FROM ins),
+       (SELECT count(*) FILTER (WHERE failed) FROM r)
+"""
