@@ -262,3 +262,31 @@ def model_training_run(spark: SparkSession, root: str) -> DataFrame:
     result.write.mode("errorifexists").parquet(os.path.join(out, "metrics"))
     train.unpersist()
     return spark.read.parquet(os.path.join(out, "metrics"))
+
+
+MARKET_BASELINE_SQL = r"""
+WITH r AS (
+  SELECT dataset_key, unnest(json_extract(b, '$.value[*]')) AS rec
+  FROM (SELECT dataset_key, regexp_replace(body, '(:\s*)NaN(\s*[,}\]])', '\1null\2', 'g') AS b
+        FROM odata_payloads WHERE body IS NOT NULL)
+  WHERE json_valid(b) AND json_type(b, '$.value') = 'ARRAY'),
+h AS (SELECT trim(json_extract_string(rec, '$.RegioS')) AS region,
+             CAST(TRY_CAST(trim(json_extract_string(rec, '$.GemiddeldeVerkoopprijs_1')) AS DOUBLE) AS BIGINT) AS v
+      FROM r WHERE dataset_key = 'house_prices'),
+rm AS (SELECT region, avg(v) AS m FROM h WHERE region IS NOT NULL GROUP BY region),
+b AS (SELECT CASE WHEN (SELECT count(*) FROM h) = 0 THEN 350000.0
+                  WHEN (SELECT avg(m) FROM rm) IS NULL THEN 300000.0
+                  ELSE (SELECT avg(m) FROM rm) END AS baseline)
+SELECT id, price, baseline AS cbs_market_baseline, price::DOUBLE / baseline AS price_vs_market
+FROM listings, b
+"""
+
+SELECT_CHAMPION_SQL = f"""
+WITH p AS (SELECT price::DOUBLE AS a, {_RULE_SQL} AS f, {_CITY_RULE_SQL} AS g
+           FROM listings WHERE price > 0 AND size_m2 > 0),
+m AS (SELECT 'heuristic' AS model_name, 'demo_v1.0' AS model_version, sqrt(avg((a - f) * (a - f))) AS rmse, 0 AS t
+      FROM p UNION ALL
+      SELECT 'heuristic', 'v1.0', sqrt(avg((a - g) * (a - g))), 1 FROM p),
+r AS (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY rmse, t) = 1 AS is_champion FROM m)
+SELECT model_name, model_version, rmse, is_champion, is_champion AND model_version = 'v1.0' AS promoted FROM r
+"""

@@ -97,3 +97,19 @@ FROM (SELECT count(*) AS total, count(price) AS with_price, count(size_m2) AS wi
       FROM listings WHERE {_RECENT}) r,
      ({CHECK_DUPLICATES_SQL}) d
 """
+
+
+QUALITY_REPORT_SQL = f"""
+WITH s AS ({QUALITY_GATE_RUN_SQL}),
+u AS (
+  SELECT 'total_recent' AS check_name, total AS v, passed FROM s UNION ALL
+  SELECT 'with_price', with_price, passed FROM s UNION ALL
+  SELECT 'with_size', with_size, passed FROM s UNION ALL
+  SELECT 'with_postal', with_postal, passed FROM s UNION ALL
+  SELECT 'duplicates', duplicates, passed FROM s UNION ALL
+  SELECT 'outliers', outliers, passed FROM s)
+SELECT 'listings' AS table_name, check_name, CASE WHEN passed THEN 'pass' ELSE 'fail' END AS check_result,
+       v::DOUBLE AS metric_value, CASE WHEN check_name = 'duplicates' THEN 100.0 END AS threshold_value,
+       NULL::VARCHAR AS details, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS checked_at
+FROM u
+"""

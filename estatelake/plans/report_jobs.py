@@ -320,3 +320,58 @@ GROUP BY ALL
 def refresh_daily_stats_replay_job(spark: SparkSession, root: str) -> DataFrame:
     return refresh.replay_hourly_refresh(read_named(spark, root, "observations"),
                                          "2024-12-01 00:00:00", "2025-01-01 00:00:00")
+
+
+REFRESH_DAILY_STATS_REPLAY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM observations),
+a AS (SELECT *, max(scraped_at) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS arrived
+      FROM o),
+k AS (SELECT *, CAST(timezone('UTC', scraped_at) AS DATE) AS d FROM a)
+SELECT d AS day, postal_code, city, property_type,
+       count(*) AS listing_count, avg(price::DOUBLE) AS avg_price,
+       quantile_cont(price::DOUBLE, 0.5) AS median_price,
+       avg(price::DOUBLE / size_m2) AS avg_price_per_m2, avg(size_m2::DOUBLE) AS avg_size_m2
+FROM k
+WHERE price > 0 AND size_m2 > 0 AND d BETWEEN DATE '2024-11-28' AND DATE '2024-12-30'
+  AND timezone('UTC', arrived) <= least(d + INTERVAL 3 DAY, TIMESTAMP '2025-01-01 00:00:00')
+GROUP BY ALL
+"""
+
+MARKET_METRICS_SQL = f"""
+WITH l AS (SELECT *, price::DOUBLE AS p, coalesce(listed_date, scraped_at) AS listed,
+                  ({_ACTIVE_SQL}) AS active FROM listings WHERE postal_code IS NOT NULL),
+r AS (
+  SELECT dataset_key, unnest(json_extract(b, '$.value[*]')) AS rec
+  FROM (SELECT dataset_key, regexp_replace(body, '(:\\s*)NaN(\\s*[,}}\\]])', '\\1null\\2', 'g') AS b
+        FROM odata_payloads WHERE body IS NOT NULL)
+  WHERE json_valid(b) AND json_type(b, '$.value') = 'ARRAY'),
+inc AS (
+  SELECT lower(trim(json_extract_string(rec, '$.Gemeentenaam_1'))) AS k,
+         avg(TRY_CAST(trim(json_extract_string(rec, '$.GemiddeldInkomenPerInwoner_66')) AS DOUBLE)) AS income
+  FROM r WHERE dataset_key = 'sales_volumes' AND trim(json_extract_string(rec, '$.SoortRegio_2')) = 'Gemeente'
+  GROUP BY 1),
+a AS (
+  SELECT postal_code, min(city) AS city,
+         avg(p / size_m2) FILTER (WHERE active AND price > 0 AND size_m2 > 0) AS avg_price_per_m2,
+         quantile_cont(p, 0.5) FILTER (WHERE active AND price > 0) AS median_price,
+         min(p) FILTER (WHERE active AND price > 0) AS min_price,
+         max(p) FILTER (WHERE active AND price > 0) AS max_price,
+         (avg(p) FILTER (WHERE price > 0 AND scraped_at > {_T} - INTERVAL 30 DAY AND scraped_at <= {_T}) /
+          avg(p) FILTER (WHERE price > 0 AND scraped_at > {_T} - INTERVAL 60 DAY AND scraped_at <= {_T} - INTERVAL 30 DAY)
+          - 1) * 100 AS price_trend_30d,
+         (avg(p) FILTER (WHERE price > 0 AND scraped_at > {_T} - INTERVAL 90 DAY AND scraped_at <= {_T}) /
+          avg(p) FILTER (WHERE price > 0 AND scraped_at > {_T} - INTERVAL 180 DAY AND scraped_at <= {_T} - INTERVAL 90 DAY)
+          - 1) * 100 AS price_trend_90d,
+         count(*) FILTER (WHERE listed > {_T} - INTERVAL 30 DAY AND listed <= {_T}) AS new_listings_count,
+         count(*) FILTER (WHERE sold_date > {_T} - INTERVAL 30 DAY AND sold_date <= {_T}) AS sold_count,
+         count(*) FILTER (WHERE active) AS total_inventory,
+         avg(date_diff('day', CAST(timezone('UTC', listed) AS DATE),
+             CAST(timezone('UTC', least(coalesce(sold_date, {_T}), {_T})) AS DATE))) FILTER (WHERE active)
+           AS avg_days_on_market
+  FROM l GROUP BY postal_code)
+SELECT a.postal_code, a.city, DATE '2025-01-01' AS metric_date, avg_price_per_m2, median_price, min_price,
+       max_price, price_trend_30d, price_trend_90d, new_listings_count, sold_count, total_inventory,
+       avg_days_on_market, median_price / (inc.income * 1000) AS price_to_income_ratio,
+       total_inventory::DOUBLE / nullif(sold_count, 0) AS inventory_months, {_T} AS calculated_at
+FROM a LEFT JOIN inc ON lower(trim(a.city)) = inc.k
+"""
