@@ -290,3 +290,52 @@ m AS (SELECT 'heuristic' AS model_name, 'demo_v1.0' AS model_version, sqrt(avg((
 r AS (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY rmse, t) = 1 AS is_champion FROM m)
 SELECT model_name, model_version, rmse, is_champion, is_champion AND model_version = 'v1.0' AS promoted FROM r
 """
+
+_PREDICTORS = sorted(["size_m2", "rooms", "build_year", "latitude", "longitude", "price_per_m2",
+                      "property_age", "rooms_per_m2", "cbs_market_baseline", "price_vs_market",
+                      "city_encoded", "property_type_encoded", "has_garden_int", "has_parking_int",
+                      "year", "month"])
+
+FEATURE_BUILD_RUN_SQL = f"""
+WITH r AS (
+  SELECT dataset_key, unnest(json_extract(b, '$.value[*]')) AS rec
+  FROM (SELECT dataset_key, regexp_replace(body, '(:\\s*)NaN(\\s*[,}}\\]])', '\\1null\\2', 'g') AS b
+        FROM odata_payloads WHERE body IS NOT NULL)
+  WHERE json_valid(b) AND json_type(b, '$.value') = 'ARRAY')
+SELECT (SELECT count(*) FROM r WHERE dataset_key = 'house_prices') AS statistics_records,
+       (SELECT count(*) FROM feed_listings) AS properties,
+       (SELECT count(*) FROM feed_listings) AS feature_rows,
+       CAST(26 AS INTEGER) AS feature_columns, CAST(16 AS INTEGER) AS predictor_count,
+       {_PREDICTORS!r} AS predictors
+"""
+
+ENGINEER_FEATURES_SQL = f"""
+WITH f AS (SELECT *, coalesce(scraped_at, TIMESTAMPTZ '2025-01-01 00:00:00+00') AS ts FROM feed_listings),
+base AS (SELECT cbs_market_baseline AS baseline FROM ({MARKET_BASELINE_SQL}) LIMIT 1),
+c AS (SELECT city, row_number() OVER (ORDER BY min((ts, source, source_id, address, city))) - 1 AS code
+      FROM f GROUP BY city),
+t AS (SELECT property_type, row_number() OVER (ORDER BY min((ts, source, source_id, address, city))) - 1 AS code
+      FROM f GROUP BY property_type)
+SELECT f.source_id AS property_id, f.address, f.postal_code, f.city, f.price, f.size_m2, f.rooms, f.property_type,
+       f.build_year, f.has_garden, f.has_parking, f.latitude, f.longitude, f.source,
+       f.price / nullif(f.size_m2, 0) AS price_per_m2,
+       CAST(2024 - coalesce(f.build_year, 1990) AS INTEGER) AS property_age,
+       f.rooms / nullif(f.size_m2, 0) AS rooms_per_m2,
+       base.baseline AS cbs_market_baseline, f.price / base.baseline AS price_vs_market,
+       CAST(c.code AS INTEGER) AS city_encoded, CAST(t.code AS INTEGER) AS property_type_encoded,
+       CASE WHEN f.has_garden THEN 1 ELSE 0 END AS has_garden_int,
+       CASE WHEN f.has_parking THEN 1 ELSE 0 END AS has_parking_int,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS collection_date, 2024 AS year, 1 AS month
+FROM f, base, c, t
+WHERE f.city IS NOT DISTINCT FROM c.city AND f.property_type IS NOT DISTINCT FROM t.property_type
+"""
+
+TRAINING_SET_SQL = f"""
+SELECT property_id, price::DOUBLE AS label,
+       [size_m2::DOUBLE, rooms::DOUBLE, build_year::DOUBLE, latitude, longitude, price_per_m2,
+        property_age::DOUBLE, rooms_per_m2, cbs_market_baseline, price_vs_market, city_encoded::DOUBLE,
+        property_type_encoded::DOUBLE, has_garden_int::DOUBLE, has_parking_int::DOUBLE, year::DOUBLE,
+        month::DOUBLE] AS features
+FROM ({ENGINEER_FEATURES_SQL})
+WHERE collection_date >= TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 30 DAY
+"""
