@@ -83,7 +83,7 @@ def neighborhood_ranking(df: DataFrame, as_of, city=None, limit: int = 10,
 
 
 def price_changes(observations: DataFrame, key=("source", "source_id"),
-                  bucket: str = "day") -> DataFrame:
+                  bucket: str = "hour") -> DataFrame:
     """One event per observation whose price differs from the listing's previous observation.
 
     Rows with NULL or 0 price are skipped and exact copies count once.  Within
@@ -91,6 +91,8 @@ def price_changes(observations: DataFrame, key=("source", "source_id"),
     row is found in two levels: inside each (listing, ``bucket``) slice by a
     window, and for the first row of a slice from the last row of the
     listing's previous non-empty slice (a table with one row per slice).
+    A listing observed a third of the time is thus spread over one task per
+    hour of its history.
     """
     key = list(key)
     rows = (observations.filter(F.col("price").isNotNull() & (F.col("price") != 0))

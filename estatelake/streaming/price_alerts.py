@@ -2,9 +2,9 @@
 
 A late observation can fall between two observations already seen, which
 changes the events around it; so each micro-batch appends its rows to an
-observation log and recomputes the events of the listings it touched from
-their logged history, replacing those listings' events in the next snapshot
-of the event table.  Replays and re-run micro-batches are absorbed because the
+observation log (partitioned by day) and recomputes the events of the
+listings it touched from their earliest new observation on, replacing those
+events in the next snapshot of the event table.  Replays and re-run micro-batches are absorbed because the
 recomputation removes exact copies.  The result always equals the batch form
 over everything seen so far.
 """
@@ -29,22 +29,43 @@ def with_alert(events: DataFrame, alert_pct: float) -> DataFrame:
 
 
 def apply_micro_batch(spark: SparkSession, batch: DataFrame, state_dir: str, alert_pct: float) -> None:
+    """Log the batch and recompute the events of the touched listings from their first new row on.
+
+    Per touched listing only the rows scraped at or after its earliest new row
+    are read back, plus the one row just before them; events from that time
+    on are replaced, earlier events stay as they are.
+    """
     log_path = os.path.join(state_dir, "observation_log")
     events_root = os.path.join(state_dir, "events")
-    fresh = batch.filter(F.col("price").isNotNull() & (F.col("price") != 0))
-    touched = fresh.select("source", "source_id").distinct()
-    if touched.limit(1).count() == 0:
+    fresh = batch.filter(F.col("price").isNotNull() & (F.col("price") != 0)) \
+        .withColumn("day", F.to_date("scraped_at"))
+    starts = fresh.groupBy("source", "source_id").agg(F.min("scraped_at").alias("_from")).persist()
+    if starts.limit(1).count() == 0:
+        starts.unpersist()
         return
-    fresh.write.mode("append").parquet(log_path)
-    history = spark.read.parquet(log_path).join(touched, ["source", "source_id"], "left_semi")
-    recomputed = with_alert(price_changes(history), alert_pct)
+    fresh.write.mode("append").partitionBy("day").parquet(log_path)
+    log = spark.read.parquet(log_path).join(starts, ["source", "source_id"], "inner")
+    tail = log.filter(F.col("scraped_at") >= F.col("_from"))
+    before = (log.filter(F.col("scraped_at") < F.col("_from"))
+              .groupBy("source", "source_id", "_from")
+              .agg(F.max_by(F.struct(*[c for c in log.columns if c not in ("source", "source_id", "_from")]),
+                            F.struct("scraped_at", "seq")).alias("r"))
+              .select("source", "source_id", "_from", "r.*"))
+    window_rows = tail.unionByName(before.select(*tail.columns))
+    recomputed = price_changes(window_rows.drop("day", "_from")).join(
+        starts.withColumnRenamed("source_id", "property_id"), EVENT_KEY, "inner") \
+        .filter(F.col("timestamp") >= F.col("_from")).drop("_from")
+    recomputed = with_alert(recomputed, alert_pct)
     current = store.current_snapshot(spark, events_root)
     if current is None:
         events = recomputed
     else:
-        keys = touched.withColumnRenamed("source_id", "property_id")
-        events = spark.read.parquet(current).join(keys, EVENT_KEY, "left_anti").unionByName(recomputed)
+        keys = starts.withColumnRenamed("source_id", "property_id")
+        old = spark.read.parquet(current).join(keys, EVENT_KEY, "left") \
+            .filter(F.col("_from").isNull() | (F.col("timestamp") < F.col("_from"))).drop("_from")
+        events = old.unionByName(recomputed)
     store.write_snapshot(events, events_root)
+    starts.unpersist()
 
 
 def price_change_alerts(spark: SparkSession, observations_stream: DataFrame, state_dir: str,
