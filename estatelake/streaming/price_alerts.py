@@ -21,11 +21,14 @@ from estatelake.sources import store
 from estatelake.streaming.observations import run_to_end
 
 EVENT_KEY = ["source", "property_id"]
+EVENT_COLUMNS = ["property_id", "source", "address", "old_price", "new_price", "change_percent",
+                 "timestamp", "alert"]
 
 
 def with_alert(events: DataFrame, alert_pct: float) -> DataFrame:
     """Flag events whose absolute change reaches ``alert_pct`` percent."""
-    return events.withColumn("alert", F.abs(F.col("change_percent")) >= F.lit(float(alert_pct)))
+    return events.withColumn("alert", F.abs(F.col("change_percent")) >= F.lit(float(alert_pct))) \
+        .select(*EVENT_COLUMNS)
 
 
 def apply_micro_batch(spark: SparkSession, batch: DataFrame, state_dir: str, alert_pct: float) -> None:
@@ -63,7 +66,7 @@ def apply_micro_batch(spark: SparkSession, batch: DataFrame, state_dir: str, ale
         keys = starts.withColumnRenamed("source_id", "property_id")
         old = spark.read.parquet(current).join(keys, EVENT_KEY, "left") \
             .filter(F.col("_from").isNull() | (F.col("timestamp") < F.col("_from"))).drop("_from")
-        events = old.unionByName(recomputed)
+        events = old.select(*EVENT_COLUMNS).unionByName(recomputed)
     store.write_snapshot(events, events_root)
     starts.unpersist()
 
