@@ -41,7 +41,7 @@ def _pipeline(kind: str, inputs: list[str]) -> Pipeline:
                                     regParam=0.0, maxIter=100)]
     elif kind == "gbt_regression":
         stages += [GBTRegressor(featuresCol="_raw", labelCol="label", predictionCol="prediction",
-                                maxIter=40, maxDepth=5, seed=7)]
+                                maxIter=20, maxDepth=4, seed=7)]
     else:
         raise ValueError(f"unknown model kind {kind}")
     return Pipeline(stages=stages)
