@@ -34,6 +34,24 @@ def scan_listings(spark: SparkSession, location: str, since: str | None = None)
     return checked.select(*LISTINGS_SCHEMA.fieldNames())
 
 
+def scan_listings_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,
+                       lower_bound, upper_bound, num_partitions: int, properties: dict | None = None,
+                       since: str | None = None) -> DataFrame:
+    """Read the listings table of a database in ``num_partitions`` parallel range queries.
+
+    ``partition_column`` must be numeric, date or timestamp (``scraped_at``
+    works); the time filter is pushed into the database queries.  The result
+    is checked against the fixed listings schema like the Parquet store.
+    """
+    df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                         upperBound=upper_bound, numPartitions=num_partitions,
+                         properties=properties or {})
+    df = df.select(*[F.col(f.name).cast(f.dataType) for f in LISTINGS_SCHEMA.fields])
+    if since is not None:
+        df = df.filter(F.col("scraped_at") >= F.lit(since).cast("timestamp"))
+    return df
+
+
 def scan_listings_job(spark: SparkSession, root: str) -> DataFrame:
     return scan_listings(spark, table_path(root, "listings"), since="2024-12-01 00:00:00")
 

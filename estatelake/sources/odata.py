@@ -99,6 +99,14 @@ def regional_price_stats(records: DataFrame, regions: list[str] | None = None,
     return out
 
 
+def regional_price_pairs(records: DataFrame, regions: list[str] | None = None) -> DataFrame:
+    """The two-column house-price view: region and average price, 'Unknown' for absent fields."""
+    stats = regional_price_stats(records, regions)
+    return stats.select(F.coalesce("region", F.lit("Unknown")).alias("region"),
+                        F.coalesce(F.col("avg_sale_price").cast("string"), F.lit("Unknown"))
+                        .alias("avg_sale_price"))
+
+
 def first_non_empty(primary: DataFrame, fallback: DataFrame) -> DataFrame:
     """The primary source when it has any row, else the fallback; ``used`` says which.
 

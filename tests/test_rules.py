@@ -192,3 +192,14 @@ def test_price_trend_rejects_empty_window(spark):
         trends.price_trend(df, AS_OF, days=0)
     rows = trends.price_trend(df, AS_OF, days=3).collect()
     assert len(rows) == 3 and all(r["start_price"] is None for r in rows)
+
+
+def test_odata_top_and_two_column_view(spark):
+    payloads = spark.createDataFrame(
+        [("house_prices", "1", '{"value": [{"RegioS": "A", "GemiddeldeVerkoopprijs_1": 1}, '
+          '{"RegioS": "B"}, {"GemiddeldeVerkoopprijs_1": 3}]}')],
+        "dataset_key string, dataset_id string, body string").withColumn("collected_at", F.current_timestamp())
+    assert odata.read_odata(payloads, top=2).count() == 2
+    pairs = sorted(tuple(r) for r in odata.regional_price_pairs(odata.read_odata(payloads)).collect())
+    assert pairs == [("A", "1"), ("B", "Unknown"), ("Unknown", "3")]
+    assert odata.regional_price_stats(odata.read_odata(payloads), regions=["A"]).count() == 1
