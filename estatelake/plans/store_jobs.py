@@ -224,3 +224,14 @@ SELECT NULL, (SELECT coalesce(sum(n), 0) FROM ins),
        (SELECT count(*) FILTER (WHERE NOT failed) FROM r) - (SELECT coalesce(sum(n), 0) FROM ins),
        (SELECT count(*) FILTER (WHERE failed) FROM r)
 """
+
+
+def rejection_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return staging.rejection_summary(read_named(spark, root, "observations"))
+
+
+REJECTION_SUMMARY_SQL = f"""
+WITH v AS ({VALIDATE_LISTINGS_SQL}),
+c AS (SELECT source, reject_reason, count(*) AS rows FROM v GROUP BY ALL)
+SELECT source, reject_reason, rows, 100.0 * rows / sum(rows) OVER (PARTITION BY source) AS share_pct FROM c
+"""
