@@ -61,6 +61,13 @@ def scrape_ingest_run(spark: SparkSession, root: str, as_of: str = AS_OF,
     time, page and position) are applied to the store, which is committed as
     a new snapshot.  A rerun with the same pages and ``as_of`` changes nothing.
     """
+    report, _ = scrape_ingest(spark, root, as_of, max_pages)
+    return report
+
+
+def scrape_ingest(spark: SparkSession, root: str, as_of: str = AS_OF,
+                  max_pages: int = 5) -> tuple[DataFrame, str]:
+    """The scrape load; returns the per-city report and the new store snapshot's path."""
     out = work_dir(spark, "scrape-ingest")
     cards = extract.paginated_cards(_pages(spark, root), max_pages) \
         .withColumn("source", F.lit(PORTAL_SOURCE)).withColumn("scraped_at", F.col("fetched_at"))
@@ -70,7 +77,7 @@ def scrape_ingest_run(spark: SparkSession, root: str, as_of: str = AS_OF,
     valid = checked.filter(F.col("reject_reason").isNull())
     listings = read_named(spark, root, "listings")
     updated = upsert.upsert_listings(listings, valid, as_of, order_by=["fetched_at", "page", "position"])
-    store.write_snapshot(updated, f"{out}/listings")
+    snapshot = store.write_snapshot(updated, f"{out}/listings")
     per_city_cards = checked.groupBy("city").agg(
         F.count(F.lit(1)).alias("cards"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
@@ -81,7 +88,7 @@ def scrape_ingest_run(spark: SparkSession, root: str, as_of: str = AS_OF,
         F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
         F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated"))
     report.write.mode("errorifexists").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report"), snapshot
 
 
 def basic_scrape_ingest(spark: SparkSession, root: str, as_of: str = AS_OF,
