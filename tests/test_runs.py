@@ -46,3 +46,24 @@ def test_quality_gate_records_metric(spark, sf001):
 def test_market_report_set(spark, sf001):
     reports = {r["report"] for r in scheduled.market_report_run(spark, sf001).collect()}
     assert reports == {"market_summary", "price_trend", "market_inventory"}
+
+
+def test_feature_store_rows(spark, sf001):
+    from estatelake.plans import model_jobs
+    fs = model_jobs.build_feature_store_job(spark, sf001)
+    staged = store_jobs_staged(spark, sf001)
+    assert fs.count() == staged.count() == fs.select("property_id").distinct().count()
+    assert fs.filter(F.col("distance_to_center_km") < 0).count() == 0
+    assert fs.filter(F.col("distance_to_center_km").isNotNull()).count() > 0
+    levels = {r[0] for r in fs.select("local_inventory_level").distinct().collect()}
+    assert levels <= {"low", "normal", "high", None}
+    joined = fs.join(staged.withColumnRenamed("listing_id", "property_id"), "property_id")
+    assert joined.filter(F.col("is_luxury") != (F.col("price_category") == "luxury")).count() == 0
+    assert joined.filter(F.col("is_new_construction") != (F.col("build_year") > 2000)).count() == 0
+    codes = fs.select("city_encoded").distinct().count()
+    assert fs.agg(F.max("city_encoded")).first()[0] == codes - 1
+
+
+def store_jobs_staged(spark, root):
+    from estatelake.operators import staging as st
+    return st.stage_listings(read_named(spark, root, "listings"), "2025-01-01 00:00:00")
