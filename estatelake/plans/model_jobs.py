@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.operators import features, marts, models, staging, valuation
-from estatelake.plans import AS_OF
+from estatelake.plans import AS_OF, report_jobs
+from estatelake.plans.store_jobs import STAGE_LISTINGS_SQL as STORE_STAGE_SQL
 from estatelake.session import work_dir
 from estatelake.sources import odata
 from estatelake.sources.tables import read_named
@@ -339,3 +340,51 @@ SELECT property_id, price::DOUBLE AS label,
 FROM ({ENGINEER_FEATURES_SQL})
 WHERE collection_date >= TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 30 DAY
 """
+
+BUILD_FEATURE_STORE_SQL = f"""
+WITH s AS (SELECT * FROM ({STORE_STAGE_SQL})),
+m AS ({report_jobs.MARKET_METRICS_SQL}),
+r AS (
+  SELECT dataset_key, unnest(json_extract(b, '$.value[*]')) AS rec
+  FROM (SELECT dataset_key, regexp_replace(body, '(:\\s*)NaN(\\s*[,}}\\]])', '\\1null\\2', 'g') AS b
+        FROM odata_payloads WHERE body IS NOT NULL)
+  WHERE json_valid(b) AND json_type(b, '$.value') = 'ARRAY'),
+inc AS (
+  SELECT lower(trim(json_extract_string(rec, '$.Gemeentenaam_1'))) AS k,
+         avg(TRY_CAST(trim(json_extract_string(rec, '$.GemiddeldInkomenPerInwoner_66')) AS DOUBLE)) AS income
+  FROM r WHERE dataset_key = 'sales_volumes' AND trim(json_extract_string(rec, '$.SoortRegio_2')) = 'Gemeente'
+  GROUP BY 1),
+city_income AS (
+  SELECT lower(trim(m.city)) AS k, max(inc.income) AS income
+  FROM m JOIN inc ON lower(trim(m.city)) = inc.k GROUP BY 1),
+pc AS (SELECT postal_code, row_number() OVER (ORDER BY min((scraped_at, listing_id))) - 1 AS code
+       FROM s GROUP BY postal_code),
+cc AS (SELECT city, row_number() OVER (ORDER BY min((scraped_at, listing_id))) - 1 AS code
+       FROM s GROUP BY city),
+centre AS (SELECT lower(trim(city)) AS k, latitude AS clat, longitude AS clon FROM city_centers),
+season AS (SELECT month(timezone('UTC', scraped_at)) AS mo,
+                  avg(price_per_m2::DOUBLE) / (SELECT avg(price_per_m2::DOUBLE) FROM s) AS f
+           FROM s GROUP BY 1)
+SELECT s.listing_id AS property_id, CAST(pc.code AS INTEGER) AS postal_code_encoded,
+       CAST(cc.code AS INTEGER) AS city_encoded,
+       2 * 6371.0 * asin(least(1.0, sqrt(
+           pow(sin(radians(centre.clat - s.latitude::DOUBLE) / 2), 2) +
+           cos(radians(s.latitude::DOUBLE)) * cos(radians(centre.clat)) *
+           pow(sin(radians(centre.clon - s.longitude::DOUBLE) / 2), 2)))) AS distance_to_center_km,
+       ci.income AS neighborhood_avg_income, s.price_per_m2::DOUBLE AS price_per_m2, s.property_age,
+       s.size_category, s.rooms / nullif(s.size_m2, 0) AS rooms_per_m2,
+       m.price_trend_30d AS local_price_trend_30d,
+       CASE WHEN m.inventory_months < 2 THEN 'low' WHEN m.inventory_months <= 6 THEN 'normal'
+            WHEN m.inventory_months IS NOT NULL THEN 'high' END AS local_inventory_level,
+       season.f AS seasonal_factor, s.price_category = 'luxury' AS is_luxury,
+       s.build_year > 2000 AS is_new_construction,
+       coalesce(s.has_garden, false) AND coalesce(s.has_parking, false) AS has_premium_features,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS created_at, 'v1' AS feature_version
+FROM s
+LEFT JOIN pc ON s.postal_code IS NOT DISTINCT FROM pc.postal_code
+LEFT JOIN cc ON s.city IS NOT DISTINCT FROM cc.city
+LEFT JOIN centre ON lower(trim(s.city)) = centre.k
+LEFT JOIN city_income ci ON lower(trim(s.city)) = ci.k
+LEFT JOIN m ON s.postal_code = m.postal_code
+LEFT JOIN season ON month(timezone('UTC', s.scraped_at)) = season.mo
+"""
