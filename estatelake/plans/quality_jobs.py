@@ -113,3 +113,36 @@ SELECT 'listings' AS table_name, check_name, CASE WHEN passed THEN 'pass' ELSE '
        NULL::VARCHAR AS details, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS checked_at
 FROM u
 """
+
+
+def _duck_type(spark_type: str) -> str:
+    return {"string": "VARCHAR", "int": "INTEGER", "boolean": "BOOLEAN", "bigint": "BIGINT",
+            "double": "DOUBLE", "timestamp": "TIMESTAMP WITH TIME ZONE"}.get(
+        spark_type, spark_type.upper())
+
+
+def _check_schema_sql() -> str:
+    from estatelake.schemas import LISTING_LENGTH_LIMITS, LISTING_NOT_NULL, LISTINGS_SCHEMA
+    expected = ", ".join(f"('{f.name}', '{_duck_type(f.dataType.simpleString())}', {i})"
+                         for i, f in enumerate(LISTINGS_SCHEMA.fields))
+    parts = [f"""
+SELECT e.name AS column_name, 'present' AS check_name,
+       CASE WHEN c.column_name IS NULL THEN 1 ELSE 0 END AS violations
+FROM (VALUES {expected}) e(name, typ, pos)
+LEFT JOIN information_schema.columns c ON c.table_name = 'listings' AND c.column_name = e.name
+UNION ALL
+SELECT e.name, 'type', CASE WHEN c.data_type = e.typ THEN 0 ELSE 1 END
+FROM (VALUES {expected}) e(name, typ, pos)
+LEFT JOIN information_schema.columns c ON c.table_name = 'listings' AND c.column_name = e.name"""]
+    for c in LISTING_NOT_NULL:
+        parts.append(f"SELECT '{c}', 'not_null', count(*) FILTER (WHERE {c} IS NULL) FROM listings")
+    for c, w in LISTING_LENGTH_LIMITS.items():
+        parts.append(f"SELECT '{c}', 'max_length', count(*) FILTER (WHERE length({c}) > {w}) FROM listings")
+    parts.append("SELECT 'id', 'unique', coalesce(sum(n - 1), 0) FROM "
+                 "(SELECT count(*) AS n FROM listings GROUP BY id)")
+    parts.append("SELECT 'source,source_id', 'unique', coalesce(sum(n - 1), 0) FROM "
+                 "(SELECT count(*) AS n FROM listings GROUP BY source, source_id)")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_SCHEMA_SQL = _check_schema_sql()
