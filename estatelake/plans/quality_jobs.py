@@ -129,11 +129,11 @@ def _check_schema_sql() -> str:
 SELECT e.name AS column_name, 'present' AS check_name,
        CASE WHEN c.column_name IS NULL THEN 1 ELSE 0 END AS violations
 FROM (VALUES {expected}) e(name, typ, pos)
-LEFT JOIN information_schema.columns c ON c.table_name = 'listings' AND c.column_name = e.name
+LEFT JOIN (SELECT column_name, column_type FROM (DESCRIBE listings)) c ON c.column_name = e.name
 UNION ALL
-SELECT e.name, 'type', CASE WHEN c.data_type = e.typ THEN 0 ELSE 1 END
+SELECT e.name, 'type', CASE WHEN c.column_type = e.typ THEN 0 ELSE 1 END
 FROM (VALUES {expected}) e(name, typ, pos)
-LEFT JOIN information_schema.columns c ON c.table_name = 'listings' AND c.column_name = e.name"""]
+LEFT JOIN (SELECT column_name, column_type FROM (DESCRIBE listings)) c ON c.column_name = e.name"""]
     for c in LISTING_NOT_NULL:
         parts.append(f"SELECT '{c}', 'not_null', count(*) FILTER (WHERE {c} IS NULL) FROM listings")
     for c, w in LISTING_LENGTH_LIMITS.items():
