@@ -82,6 +82,9 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = work_dir(spark, "python-package")
+    if "://" in target:
+        # addPyFile distributes the archive itself; it only has to exist on this machine.
+        target = tempfile.mkdtemp(prefix="estatelake-package-")
     archive = shutil.make_archive(os.path.join(target, "estatelake"), "zip",
                                   root_dir=os.path.dirname(package_dir),
                                   base_dir=os.path.basename(package_dir))
