@@ -297,3 +297,22 @@ def market_metrics(listings: DataFrame, neighbourhood_records: DataFrame, as_of)
         ts(as_of).alias("calculated_at"),
         F.col("income").alias("income"),
     )
+
+
+def city_market_overview(df: DataFrame) -> DataFrame:
+    """The market overview for every city at once, one row per lower-cased city.
+
+    Same figures and rules as ``market_overview`` (positive prices, means
+    rounded half-up to cents, 0 or NULL reported as NULL except the count),
+    computed in one grouped aggregation instead of one query per city.
+    """
+    agg = df.filter(F.col("price") > 0).groupBy(F.lower(F.col("city")).alias("city")).agg(
+        F.count(F.lit(1)).alias("total_listings"),
+        F.round(F.avg("price"), 2).cast("double").alias("avg_price"),
+        F.round(F.avg(F.try_divide(F.col("price"), F.nullif(F.col("size_m2"), F.lit(0)))), 2)
+        .cast("double").alias("avg_price_per_m2"),
+        F.min("price").cast("double").alias("min_price"),
+        F.max("price").cast("double").alias("max_price"))
+    return agg.select("city", "total_listings",
+                      *[_null_if_zero(F.col(c)).alias(c) for c in
+                        ["avg_price", "avg_price_per_m2", "min_price", "max_price"]])

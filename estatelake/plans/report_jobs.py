@@ -375,3 +375,19 @@ SELECT a.postal_code, a.city, DATE '2025-01-01' AS metric_date, avg_price_per_m2
        total_inventory::DOUBLE / nullif(sold_count, 0) AS inventory_months, {_T} AS calculated_at
 FROM a LEFT JOIN inc ON lower(trim(a.city)) = inc.k
 """
+
+
+def city_market_overview_job(spark: SparkSession, root: str) -> DataFrame:
+    return marts.city_market_overview(_listings(spark, root))
+
+
+CITY_MARKET_OVERVIEW_SQL = """
+WITH a AS (
+  SELECT lower(city) AS city, count(*) AS total_listings,
+         round(avg(price::DOUBLE), 2) AS avg_price,
+         round(avg(price::DOUBLE / nullif(size_m2, 0)), 2) AS avg_price_per_m2,
+         min(price)::DOUBLE AS min_price, max(price)::DOUBLE AS max_price
+  FROM listings WHERE price > 0 GROUP BY lower(city))
+SELECT city, total_listings, nullif(avg_price, 0) AS avg_price, nullif(avg_price_per_m2, 0) AS avg_price_per_m2,
+       nullif(min_price, 0) AS min_price, nullif(max_price, 0) AS max_price FROM a
+"""
