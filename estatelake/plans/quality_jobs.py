@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estatelake.operators import quality
 from estatelake.plans import AS_OF
@@ -73,18 +74,22 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report(_listings(spark, root), AS_OF, LOOKBACK)
 
 
-def quality_gate_run(spark: SparkSession, root: str, enforce: bool = False) -> DataFrame:
+def quality_gate_run(spark: SparkSession, root: str, enforce: bool = True) -> DataFrame:
     """The scheduled quality task: one summary row, the freshness metric appended.
 
-    With ``enforce`` the run fails when the duplicate gate does not pass.
+    The summary is written to the run folder first; then, with ``enforce``,
+    the run fails (``QualityGateError``) when the duplicate gate did not pass,
+    so a failing run still leaves its figures behind.
     """
     listings = _listings(spark, root)
     out = work_dir(spark, "quality-gate")
     quality.append_metric(quality.freshness_metric(listings, AS_OF, LOOKBACK),
                           os.path.join(out, "listing_metrics"))
-    summary = quality.quality_summary(listings, AS_OF, LOOKBACK)
-    if enforce:
-        quality.enforce_gate(quality.quality_report(listings, AS_OF, LOOKBACK))
+    path = os.path.join(out, "summary")
+    quality.quality_summary(listings, AS_OF, LOOKBACK).write.mode("errorifexists").parquet(path)
+    summary = spark.read.parquet(path)
+    if enforce and summary.filter(~F.col("passed")).limit(1).count():
+        raise quality.QualityGateError(f"data-quality gate failed; figures in {path}")
     return summary
 
 

@@ -67,3 +67,11 @@ def test_feature_store_rows(spark, sf001):
 def store_jobs_staged(spark, root):
     from estatelake.operators import staging as st
     return st.stage_listings(read_named(spark, root, "listings"), "2025-01-01 00:00:00")
+
+
+def test_quality_gate_fails_the_run_on_too_many_duplicates(spark, data_root):
+    import pytest
+    from estatelake.operators.quality import QualityGateError
+    with pytest.raises(QualityGateError):
+        quality_jobs.quality_gate_run(spark, f"{data_root}/sf0.1")
+    assert not quality_jobs.quality_gate_run(spark, f"{data_root}/sf0.1", enforce=False).first()["passed"]
