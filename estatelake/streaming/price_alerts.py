@@ -2,11 +2,14 @@
 
 A late observation can fall between two observations already seen, which
 changes the events around it; so each micro-batch appends its rows to an
-observation log (partitioned by day) and recomputes the events of the
-listings it touched from their earliest new observation on, replacing those
-events in the next snapshot of the event table.  Replays and re-run micro-batches are absorbed because the
-recomputation removes exact copies.  The result always equals the batch form
-over everything seen so far.
+observation log and recomputes the events of the listings it touched from
+their earliest new observation on, replacing those events in the next
+snapshot of the event table.  The log is partitioned by a hash bucket of the
+listing key; reading back the touched listings lists only the buckets the
+micro-batch touched (at most ``LOG_BUCKETS`` values), so partition pruning
+skips the rest.  Replays and re-run
+micro-batches are absorbed because the recomputation removes exact copies.
+The result always equals the batch form over everything seen so far.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ from estatelake.sources import store
 from estatelake.streaming.observations import run_to_end
 
 EVENT_KEY = ["source", "property_id"]
+
+# Hash buckets of the observation log.
+LOG_BUCKETS = 32
 EVENT_COLUMNS = ["property_id", "source", "address", "old_price", "new_price", "change_percent",
                  "timestamp", "alert"]
 
@@ -41,29 +47,33 @@ def apply_micro_batch(spark: SparkSession, batch: DataFrame, state_dir: str, ale
     log_path = os.path.join(state_dir, "observation_log")
     events_root = os.path.join(state_dir, "events")
     fresh = batch.filter(F.col("price").isNotNull() & (F.col("price") != 0)) \
-        .withColumn("day", F.to_date("scraped_at"))
-    starts = fresh.groupBy("source", "source_id").agg(F.min("scraped_at").alias("_from")).persist()
+        .withColumn("_bucket", F.pmod(F.xxhash64("source", "source_id"), F.lit(LOG_BUCKETS)))
+    starts = fresh.groupBy("source", "source_id", "_bucket").agg(
+        F.min("scraped_at").alias("_from")).persist()
     if starts.limit(1).count() == 0:
         starts.unpersist()
         return
-    fresh.write.mode("append").partitionBy("day").parquet(log_path)
-    log = spark.read.parquet(log_path).join(starts, ["source", "source_id"], "inner")
+    fresh.repartition("_bucket").write.mode("append").partitionBy("_bucket").parquet(log_path)
+    buckets = [r["_bucket"] for r in starts.select("_bucket").distinct().collect()]
+    log = (spark.read.parquet(log_path).filter(F.col("_bucket").isin(buckets))
+           .join(starts, ["source", "source_id", "_bucket"], "inner"))
     tail = log.filter(F.col("scraped_at") >= F.col("_from"))
     before = (log.filter(F.col("scraped_at") < F.col("_from"))
               .groupBy("source", "source_id", "_from")
-              .agg(F.max_by(F.struct(*[c for c in log.columns if c not in ("source", "source_id", "_from")]),
+              .agg(F.max_by(F.struct(*[c for c in log.columns
+                                       if c not in ("source", "source_id", "_from")]),
                             F.struct("scraped_at", "seq")).alias("r"))
               .select("source", "source_id", "_from", "r.*"))
     window_rows = tail.unionByName(before.select(*tail.columns))
-    recomputed = price_changes(window_rows.drop("day", "_from")).join(
-        starts.withColumnRenamed("source_id", "property_id"), EVENT_KEY, "inner") \
+    recomputed = price_changes(window_rows.drop("_bucket", "_from")).join(
+        starts.drop("_bucket").withColumnRenamed("source_id", "property_id"), EVENT_KEY, "inner") \
         .filter(F.col("timestamp") >= F.col("_from")).drop("_from")
     recomputed = with_alert(recomputed, alert_pct)
     current = store.current_snapshot(spark, events_root)
     if current is None:
         events = recomputed
     else:
-        keys = starts.withColumnRenamed("source_id", "property_id")
+        keys = starts.drop("_bucket").withColumnRenamed("source_id", "property_id")
         old = spark.read.parquet(current).join(keys, EVENT_KEY, "left") \
             .filter(F.col("_from").isNull() | (F.col("timestamp") < F.col("_from"))).drop("_from")
         events = old.select(*EVENT_COLUMNS).unionByName(recomputed)
