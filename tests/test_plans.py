@@ -36,3 +36,19 @@ def test_python_runs_only_for_html_cards(spark, sf001):
         p = plan(df)
         assert "MapInPandas" not in p and "BatchEvalPython" not in p and "ArrowEvalPython" not in p
     assert "MapInPandas" in plan(extraction_jobs.extract_cards_job(spark, sf001))
+
+
+def test_weekly_layout_prunes_week_folders(spark, sf001):
+    import os
+    import tempfile
+    from estatelake.sources import store
+    from estatelake.sources.tables import read_named
+    path = os.path.join(tempfile.mkdtemp(prefix="weekly-"), "listings")
+    store.write_weekly_partitions(read_named(spark, sf001, "listings"), path)
+    scan = store_jobs.scan_listings(spark, path, since="2024-12-01 00:00:00")
+    p = plan(scan)
+    assert "PartitionFilters: [isnotnull(scraped_week" in p and "scraped_week#" in p
+    full = spark.read.parquet(path)
+    assert scan.count() == full.filter("scraped_at >= timestamp'2024-12-01 00:00:00'").count()
+    retained = store.apply_retention(full, "2025-01-01 00:00:00", "1 year")
+    assert "PartitionFilters" in plan(retained)
