@@ -114,7 +114,7 @@ def enforce_gate(report: DataFrame) -> None:
         raise QualityGateError("data-quality gate failed: too many duplicate source ids")
 
 
-def check_schema(df: DataFrame, contract=LISTINGS_SCHEMA, not_null=LISTING_NOT_NULL,
+def check_schema(df: DataFrame, declared=LISTINGS_SCHEMA, not_null=LISTING_NOT_NULL,
                  limits=LISTING_LENGTH_LIMITS,
                  unique=(("id",), ("source", "source_id"))) -> DataFrame:
     """Violations of the declared schema, one row per check, in one pass over the data.
@@ -126,7 +126,7 @@ def check_schema(df: DataFrame, contract=LISTINGS_SCHEMA, not_null=LISTING_NOT_N
     spark: SparkSession = df.sparkSession
     have = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     static = []
-    for f in contract.fields:
+    for f in declared.fields:
         present = f.name in have
         static.append((f.name, "present", 0 if present else 1))
         static.append((f.name, "type", 0 if present and have[f.name] == f.dataType.simpleString()
