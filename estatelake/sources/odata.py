@@ -41,17 +41,23 @@ def record_elements(payloads: DataFrame) -> DataFrame:
         F.posexplode("value").alias("position", "element"))
 
 
-def read_odata(payloads: DataFrame, top: int | None = None) -> DataFrame:
+def read_odata(payloads: DataFrame, top: int | None = None,
+               select: list[str] | None = None) -> DataFrame:
     """Records of landed payloads, one row per element of the ``value`` array.
 
     ``record`` maps field names to their JSON text: strings without quotes and
     with blanks kept, numbers as written, JSON null (or a bare NaN) as NULL.
-    ``top`` keeps only the first ``top`` records of each payload.
+    ``top`` keeps only the first ``top`` records of each payload and
+    ``select`` only the named fields of each record, as the service's
+    ``$top`` and ``$select`` options would.
     """
     elements = record_elements(payloads)
     if top is not None:
         elements = elements.filter(F.col("position") < top)
     record = F.from_json("element", _RECORD)
+    if select is not None:
+        wanted = F.array(*[F.lit(f) for f in select])
+        record = F.map_filter(record, lambda k, v: F.array_contains(wanted, k))
     return elements.select(
         "dataset_key", "cbs_dataset_id", F.col("position").cast("int").alias("position"),
         F.transform_values(record, lambda k, v: _json_number_text(v)).alias("record"),

@@ -200,6 +200,8 @@ def test_odata_top_and_two_column_view(spark):
           '{"RegioS": "B"}, {"GemiddeldeVerkoopprijs_1": 3}]}')],
         "dataset_key string, dataset_id string, body string").withColumn("collected_at", F.current_timestamp())
     assert odata.read_odata(payloads, top=2).count() == 2
+    picked = odata.read_odata(payloads, select=["RegioS"]).orderBy("position").collect()
+    assert [r["record"] for r in picked] == [{"RegioS": "A"}, {"RegioS": "B"}, {}]
     pairs = sorted(tuple(r) for r in odata.regional_price_pairs(odata.read_odata(payloads)).collect())
     assert pairs == [("A", "1"), ("B", "Unknown"), ("Unknown", "3")]
     assert odata.regional_price_stats(odata.read_odata(payloads), regions=["A"]).count() == 1
