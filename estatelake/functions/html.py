@@ -153,14 +153,15 @@ def select_one(scope: Element, pred) -> Element | None:
 # --- search-page cards ---------------------------------------------------
 
 # Card selectors of the current layouts, tried in this order; the first with
-# any match on the page defines the cards.
+# any match on the page defines the cards: div[data-test-id="search-result-item"],
+# div.search-result, [data-object-id].
 CARD_SELECTORS = [
     attr_equals("div", "data-test-id", "search-result-item"),
     has_class("div", "search-result"),
     has_attr(None, "data-object-id"),
 ]
 
-# Address elements: the first h2, else the street-and-number element.
+# Address elements: the first h2, else [data-test-id="street-name-house-number"].
 ADDRESS_SELECTORS = [tag_is("h2"), attr_equals(None, "data-test-id", "street-name-house-number")]
 
 # Price elements, in order: span.search-result-price, [data-test-id="price-label"],
