@@ -164,8 +164,11 @@ def check_schema(df: DataFrame, declared=LISTINGS_SCHEMA, not_null=LISTING_NOT_N
 def find_orphans(child: DataFrame, parent: DataFrame, key=("source", "source_id")) -> DataFrame:
     """Distinct child keys with no parent row, with their child row counts.
 
-    The child is aggregated per key first, so the anti join sees one row per
-    key whatever the skew of the child table.
+    Written as count-then-anti-join; Catalyst may push the anti join below
+    the count (it only reads the key), which drops matched rows before they
+    are counted.  Either way the count combines map-side, and a key holding a
+    large share of the child is split by adaptive execution's skew-join
+    handling rather than landing in one task.
     """
     key = list(key)
     counts = child.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))

@@ -52,3 +52,16 @@ def test_weekly_layout_prunes_week_folders(spark, sf001):
     assert scan.count() == full.filter("scraped_at >= timestamp'2024-12-01 00:00:00'").count()
     retained = store.apply_retention(full, "2025-01-01 00:00:00", "1 year")
     assert "PartitionFilters" in plan(retained)
+
+
+def test_aggregations_combine_map_side(spark, sf001):
+    p = plan(report_jobs.daily_price_stats_job(spark, sf001))
+    assert "partial_count" in p and "partial_avg" in p
+    orphans = plan(store_jobs.find_orphans_job(spark, sf001))
+    assert "partial_count" in orphans and "LeftAnti" in orphans
+
+
+def test_price_changes_never_window_a_whole_listing(spark, sf001):
+    p = plan(stream_jobs.price_changes_job(spark, sf001))
+    windows = [line for line in p.split("\n") if "Window [" in line and "lag(price" in line]
+    assert windows and all("_slice" in line for line in windows)
