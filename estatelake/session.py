@@ -59,14 +59,12 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run of a job, below the checkpoint root."""
-    root = _checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, "estatelake", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The location of a new folder for one run of a job, below the checkpoint root.
+
+    Only the name is made up here; Spark's writers create the folder on
+    whatever file system the root is on.
+    """
+    return os.path.join(_checkpoint_root(spark), "estatelake", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 _SHIPPED: set[str] = set()
@@ -76,7 +74,7 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Operators that run Python on executors (``mapInPandas``) call this; it zips
-    the package into the shared working folder and adds it with ``addPyFile``.
+    the package and adds it with ``addPyFile``, which sends it to every executor.
     A deployment that already ships the package (``--py-files``) loses nothing.
     """
     app = spark.sparkContext.applicationId
@@ -84,10 +82,7 @@ def ship_package(spark: SparkSession) -> None:
         return
     import shutil
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_dir(spark, "python-package")
-    if "://" in target:
-        # addPyFile distributes the archive itself; it only has to exist on this machine.
-        target = tempfile.mkdtemp(prefix="estatelake-package-")
+    target = tempfile.mkdtemp(prefix="estatelake-package-")
     archive = shutil.make_archive(os.path.join(target, "estatelake"), "zip",
                                   root_dir=os.path.dirname(package_dir),
                                   base_dir=os.path.basename(package_dir))
