@@ -8,8 +8,8 @@ best while none is exceeded.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,64 +29,41 @@ END_OF_DOCUMENT = 2
 # less than one sequence in a thousand to gain.
 GROUP_PIECES = 8192
 
-# Word encodings remembered by one Python worker.
-MEMO_WORDS = 400_000
-
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long"
 
-# A blank before a non-blank always begins a new token of a byte-level BPE
-# vocabulary, so the parts between such blanks can be encoded on their own.
-PART = re.compile(r" (?=\S)")
-
-
-class WordMemoEncoder:
-    """Encodes texts to little-endian 32-bit ids, remembering the ids of each part."""
-
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.memo: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = []
-        for text in texts:
-            own = PART.split(text)
-            own[1:] = [" " + p for p in own[1:]]
-            parts.append(own)
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        memo = self.memo
-        new = list({p for own in parts for p in own if p not in memo})
-        for i in range(0, len(new), 4096):
-            block = new[i:i + 4096]
-            for part, encoded in zip(block, self.tokenizer.encode_batch(block, add_special_tokens=False)):
-                memo[part] = np.array(encoded.ids, dtype="<u4").tobytes()
-        return [b"".join(map(memo.__getitem__, own)) for own in parts]
-
-
-def document_pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int = SEQUENCE_TOKENS,
+# How a byte-level BPE vocabulary splits a text before merging bytes.
+SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def byte_level_encoding(rank_file: str):
+    """Tokeniser of a vocabulary given as lines of base64 bytes and rank."""
+    import tiktoken
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, rank_file.splitlines())}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def document_pieces(docs: DataFrame, rank_file: str, max_tokens: int = SEQUENCE_TOKENS,
                     end_id: int = END_OF_DOCUMENT) -> DataFrame:
     """Tokenise ``doc_id``, ``text`` and cut what is longer than a sequence.
 
     Every document is its ids followed by ``end_id`` (a null or empty text is
     that id alone).  A longer document is cut into pieces of ``max_tokens``
-    from its end, so only its first piece can be shorter.
+    from its end, so only its first piece can be shorter.  ``rank_file`` is the
+    content of a vocabulary file; strings that look like special tokens are
+    ordinary text.
     """
     ship_package(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    end = np.array([end_id], dtype="<u4").tobytes()
+    model = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordMemoEncoder(model.value)
+        encoding = byte_level_encoding(model.value)
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
                 rows = []
-                texts = [t or "" for t in batch.column("text").to_pylist()]
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
-                    ids += end
+                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                    ids = np.array(encoding.encode_ordinary(text or "") + [end_id], dtype="<u4").tobytes()
                     total = len(ids) // 4
                     cuts = [0, *range(total % max_tokens or max_tokens, total + 1, max_tokens)]
                     rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
@@ -170,7 +147,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, max_docume
             .groupBy("_group").applyInPandas(place, PLACED_SCHEMA))
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = SEQUENCE_TOKENS,
+def pack_documents(docs: DataFrame, vocabulary_path: str, max_tokens: int = SEQUENCE_TOKENS,
                    **capacities) -> DataFrame:
     """Tokenise, cut and pack documents; one row per piece with its place.
 
@@ -179,7 +156,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = SEQUE
     empty result.
     """
     spark = docs.sparkSession
-    with open(tokenizer_path, encoding="utf-8") as f:
+    with open(vocabulary_path, encoding="utf-8") as f:
         pieces = document_pieces(docs, f.read(), max_tokens)
     out = work_dir(spark, "pieces")
     pieces.write.parquet(out)
@@ -189,4 +166,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = SEQUE
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens of the 50k byte-level vocabulary."""
     docs = spark.read.parquet(table_path(root, "documents"))
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
