@@ -7,8 +7,8 @@ differ tells high similarities precisely enough to spare most comparisons of
 full sets.  Every link is confirmed on the full sets.
 
 Large groups of copies never become pairs.  First each document is compared
-with one pivot only, and the links found are joined to components; then
-components that still share a bucket are compared block by block.
+with one pivot only, and the links found are joined to components; then the
+buckets that still hold several components are compared block by block.
 """
 
 from __future__ import annotations
@@ -113,29 +113,35 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Shingle sets and odd sketches of documents: id, n, items (32 bits each), sketch."""
+    """Shingle sets of documents: id, n, items (32 bits each), odd sketch and band keys."""
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), np.unique((s >> U64(32)).astype(np.uint32)).tobytes(),
-                     odd_sketch(min_hashes(s)).tobytes())
-                    for s in shingle_sets(batch.column("text").cast(pa.binary()).to_pylist(), size)]
-            n, items, sketch = zip(*rows)
+            rows = []
+            for s in shingle_sets(batch.column("text").cast(pa.binary()).to_pylist(), size):
+                samples = min_hashes(s)
+                rows.append((len(s), np.unique((s >> U64(32)).astype(np.uint32)).tobytes(),
+                             odd_sketch(samples).tobytes(), band_keys(samples).tobytes()))
+            n, items, sketch, bands = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(items, pa.binary()),
-                 pa.array(sketch, pa.binary())], names=["id", "n", "items", "sketch"])
+                 pa.array(sketch, pa.binary()), pa.array(bands, pa.binary())],
+                names=["id", "n", "items", "sketch", "bands"])
 
-    return docs.mapInArrow(process, "id long, n long, items binary, sketch binary")
+    return docs.mapInArrow(process, "id long, n long, items binary, sketch binary, bands binary")
 
 
-def confirmed_links(members: DataFrame, candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the members and the candidates of each group (both: grp, id).
+def confirmed_links(members: DataFrame, candidates: DataFrame, sets: DataFrame, percent: int,
+                    groups_are_buckets: bool = False) -> DataFrame:
+    """Links between the members and the candidates of each group (both: grp, id, label).
 
-    Both sides are dealt into blocks, and every pair of blocks is one cell of
-    comparisons, so a large group spreads over many tasks and each set is
-    copied once per opposite block, not once per pair.  Of several links
-    between a candidate and one block, one is returned, which is all that
-    components need.
+    Only documents with different labels are compared.  Both sides are dealt
+    into blocks, and every pair of blocks is one cell of comparisons, so a
+    large group spreads over many tasks and each set is copied once per
+    opposite block, not once per pair.  Of several links between a candidate
+    and one block, one is returned for each label, which is all that
+    components need.  If the groups are buckets, two documents are compared
+    only in the first of the buckets they share.
     """
     sizes = (members.groupBy("grp").agg((F.ceil(F.count("*") / BLOCK)).cast("int").alias("rows"))
              .join(candidates.groupBy("grp").agg((F.ceil(F.count("*") / BLOCK)).cast("int").alias("cols")), "grp"))
@@ -143,8 +149,8 @@ def confirmed_links(members: DataFrame, candidates: DataFrame, sets: DataFrame,
     def cells(side: DataFrame, own: str, other: str, is_member: bool) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own)
         return side.join(sizes, "grp").select(
-            "grp", "id", block, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
-            F.lit(is_member).alias("member")).select("grp", "rows", "cols", "member", "id")
+            "grp", "id", "label", block, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+            F.lit(is_member).alias("member")).select("grp", "rows", "cols", "member", "id", "label")
 
     placed = cells(members, "rows", "cols", True).unionByName(cells(candidates, "cols", "rows", False))
     least = percent / 100 - SKETCH_MARGIN
@@ -156,23 +162,35 @@ def confirmed_links(members: DataFrame, candidates: DataFrame, sets: DataFrame,
             for r in batch.to_pylist():
                 if (r["grp"], r["rows"], r["cols"]) != cell:
                     cell, known, matrix = (r["grp"], r["rows"], r["cols"]), [], None
-                own = (r["id"], r["n"], np.frombuffer(r["items"], np.uint32), np.frombuffer(r["sketch"], U64))
+                own = (r["id"], r["n"], np.frombuffer(r["items"], np.uint32), np.frombuffer(r["sketch"], U64),
+                       r["label"], np.frombuffer(r["bands"], np.int64))
                 if r["member"]:
                     known.append(own)
                     continue
+                if not known:
+                    continue
                 if matrix is None:
-                    matrix = np.stack([k[3] for k in known]) if known else np.zeros((0, SKETCH_BITS // 64), U64)
-                likely = sketch_similarity(matrix, own[3])
-                for i in np.argsort(-likely):
-                    if likely[i] < least:
-                        break
+                    matrix = np.stack([k[3] for k in known])
+                    ids, labels = np.array([k[0] for k in known]), np.array([k[4] for k in known])
+                    bands = np.stack([k[5] for k in known])
+                # Each pair is compared once, from its larger id.
+                open_to = (ids < own[0]) & (labels != own[4])
+                if groups_are_buckets:
+                    open_to &= own[5][(bands == own[5]).argmax(axis=1)] == r["grp"]
+                if not open_to.any():
+                    continue
+                likely = np.where(open_to, sketch_similarity(matrix, own[3]), -1.0)
+                linked = set()
+                for i in np.argsort(-likely)[:int((likely >= least).sum())]:
                     other = known[i]
+                    if other[4] in linked:
+                        continue
                     small, large = sorted((own[2], other[2]), key=len)
                     at = np.searchsorted(large, small)
                     common = int((large[np.minimum(at, len(large) - 1)] == small).sum())
-                    if other[0] != own[0] and 100 * common >= percent * (own[1] + other[1] - common):
+                    if 100 * common >= percent * (own[1] + other[1] - common):
                         found.append((own[0], other[0]))
-                        break
+                        linked.add(other[4])
             if found:
                 a, b = zip(*found)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -203,17 +221,17 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     signed = stored(signatures(texts, size), "signatures")
 
     # Equal sets are one class; only its smallest document is compared further.
-    classes = signed.filter("n > 0").groupBy("d1", "d2").agg(F.min("doc_id").alias("rep"),
-                                                             F.max("doc_id").alias("last"))
+    classes = stored(signed.filter("n > 0").groupBy("d1", "d2").agg(
+        F.min("doc_id").alias("rep"), F.max("doc_id").alias("last")).filter("rep < last"), "classes")
     copies = (signed.filter("n > 0").select("doc_id", "d1", "d2")
-              .join(classes.filter("rep < last"), ["d1", "d2"]).filter("doc_id > rep")
+              .join(classes, ["d1", "d2"]).filter("doc_id > rep")
               .select(F.col("doc_id").alias("a"), F.col("rep").alias("b")))
     copies = stored(copies, "copies")
 
     buckets = signed.filter("n > 0").join(copies, signed["doc_id"] == copies["a"], "left_anti") \
         .select(F.col("doc_id").alias("id"), F.explode("bands").alias("key"))
-    pivots = buckets.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")) \
-        .filter("pivot < last").select("key", "pivot")
+    pivots = stored(buckets.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
+                    .filter("pivot < last").select("key", "pivot"), "pivots")
     shared = stored(buckets.join(pivots, "key"), "buckets")
     sets = stored(full_sets(texts.join(shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), size),
                   "sets")
@@ -221,28 +239,18 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     # The pivot that shares most buckets with a document is the most similar one.
     closest = (shared.filter("id <> pivot").groupBy("id", "pivot").count()
                .groupBy("id").agg(F.max_by("pivot", F.struct("count", -F.col("pivot"))).alias("grp")))
-    closest = stored(closest.select("grp", "id"), "closest")
-    heads = closest.select("grp").distinct().select("grp", F.col("grp").alias("id"))
+    closest = stored(closest.select("grp", "id", F.col("id").alias("label")), "closest")
+    heads = closest.select("grp").distinct().select("grp", F.col("grp").alias("id"), F.col("grp").alias("label"))
     links = stored(confirmed_links(heads, closest, sets, percent), "links")
 
-    # Components that still share a bucket are compared as wholes.
+    # Buckets that still hold several components are compared in full.
     labels = connected_components(links)
-    labelled = stored(shared.select("id").distinct().join(labels, "id", "left")
-                      .select("id", F.coalesce("component", "id").alias("label")), "labels")
-    present = shared.select("key", "id").join(labelled, "id").select("key", "label").distinct()
-    mixed = present.groupBy("key").count().filter("count > 1").select("key")
-    present = stored(present.join(mixed, "key"), "mixed")
-    pairs = (present.withColumnRenamed("label", "x").join(present.withColumnRenamed("label", "y"), "key")
-             .filter("x < y").select("x", "y").distinct())
-    sizes = labelled.groupBy("label").count()
-    pairs = (pairs.join(sizes.withColumnsRenamed({"label": "x", "count": "nx"}), "x")
-             .join(sizes.withColumnsRenamed({"label": "y", "count": "ny"}), "y")
-             .select(F.when(F.col("nx") >= F.col("ny"), F.col("x")).otherwise(F.col("y")).alias("grp"),
-                     F.when(F.col("nx") >= F.col("ny"), F.col("y")).otherwise(F.col("x")).alias("label")))
-    pairs = stored(pairs, "pairs")
-    others = pairs.join(labelled, "label").select("grp", "id")
-    wholes = pairs.select("grp").distinct().join(labelled.withColumnRenamed("label", "grp"), "grp")
-    more = stored(confirmed_links(wholes, others, sets, percent), "more-links")
+    labelled = stored(shared.join(labels, "id", "left").select(
+        F.col("key").alias("grp"), "id", F.coalesce("component", "id").alias("label")), "labels")
+    mixed = stored(labelled.groupBy("grp").agg(F.min("label").alias("a"), F.max("label").alias("b"))
+                   .filter("a < b").select("grp"), "mixed")
+    rest = stored(labelled.join(mixed, "grp"), "rest")
+    more = stored(confirmed_links(rest, rest, sets, percent, groups_are_buckets=True), "more-links")
 
     groups = connected_components(links.union(more).union(copies))
     return (signed.groupBy("doc_id").agg(F.max("n").alias("n_shingles"))

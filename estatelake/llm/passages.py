@@ -122,25 +122,29 @@ def repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
     out = work_dir(spark, "passages")
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
 
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        # A join can split a hot hash over several tasks only if both of its
+        # sides are tables or shuffles, not if one is still being aggregated.
+        df.write.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
     # Exact copies are settled by their digests, so large groups of them never
     # reach the comparison of windows.
     digests = texts.select("doc_id", F.md5("text").alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")) \
         .filter("first < last").select("digest", "first")
-    digests.join(first, "digest").filter("doc_id > first").select("doc_id").distinct() \
-        .write.parquet(f"{out}/copies")
-    copies = spark.read.parquet(f"{out}/copies")
+    copies = stored(digests.join(stored(first, "groups"), "digest").filter("doc_id > first")
+                    .select("doc_id").distinct(), "copies")
 
     every = anchors(texts, width)
-    shared = every.groupBy("h").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")) \
-        .filter("a < b").select("h")
+    shared = stored(every.groupBy("h").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+                    .filter("a < b").select("h"), "shared")
     near = (every.join(shared, "h", "left_semi").join(copies, "doc_id", "left_anti")
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("near")))
-    windows_around(texts.join(near, "doc_id"), width).write.parquet(f"{out}/windows")
-    windows = spark.read.parquet(f"{out}/windows")
+    windows = stored(windows_around(texts.join(near, "doc_id"), width), "windows")
 
-    earliest = windows.groupBy("h").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")) \
-        .filter("first < last").select("h", "first")
+    earliest = stored(windows.groupBy("h").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                      .filter("first < last").select("h", "first"), "earliest")
     starts = (windows.join(earliest, "h").filter("doc_id > first")
               .groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("starts")))
 
