@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.functions import html as H
-from estatelake.session import ship_package, spread_for_cpu
+from estatelake.session import ship_package
 from estatelake.functions.text import (parse_price, parse_rooms, parse_size, postal_code_from_address,
                                        property_type_from_text)
 
@@ -69,7 +69,7 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     not the page.
     """
     ship_package(pages.sparkSession)
-    cards = spread_for_cpu(pages.filter(F.col("html").isNotNull()).select(*_PAGE_COLS)).mapInPandas(
+    cards = pages.filter(F.col("html").isNotNull()).select(*_PAGE_COLS).mapInPandas(
         _cards_of_pages, _CARD_SCHEMA)
     return cards.select(
         "crawl_id", "page", "position", "city", "source_id", "url", "address",
@@ -106,7 +106,7 @@ def extract_cards_basic(pages: DataFrame) -> DataFrame:
     The page's fetch time is both the listing date and the scrape time.
     """
     ship_package(pages.sparkSession)
-    cards = spread_for_cpu(pages.filter(F.col("html").isNotNull()).select(*_PAGE_COLS)).mapInPandas(
+    cards = pages.filter(F.col("html").isNotNull()).select(*_PAGE_COLS).mapInPandas(
         _basic_cards_of_pages, _BASIC_SCHEMA)
     return cards.select(
         "crawl_id", "page", "position", "city", "source_id", "url",
@@ -148,8 +148,8 @@ def cut_pagination(pages: DataFrame, max_pages: int = 5) -> DataFrame:
     return _paginate(pages, _counts_from_cards(pages, extract_cards(pages)), max_pages)
 
 
-def paginated_cards(pages: DataFrame, max_pages: int, basic: bool = False) -> DataFrame:
-    """Cards of the pages that pagination keeps, parsing every page once.
+def paginated_cards(pages: DataFrame, max_pages: int, basic: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Cards of the pages that pagination keeps, and those pages (crawl_id, city, page, cards).
 
     Cards are extracted once for all pages up to ``max_pages``; the page
     counts used for cutting come from the same cards (counted as
@@ -159,41 +159,49 @@ def paginated_cards(pages: DataFrame, max_pages: int, basic: bool = False) -> Da
     cards = (extract_cards_basic(pages) if basic else parsed_cards(pages)).persist()
     counting = cards if not basic else extract_cards(pages)
     kept = _paginate(pages, _counts_from_cards(pages, counting), max_pages)
-    return cards.join(kept.select("crawl_id", "page"), ["crawl_id", "page"], "left_semi")
+    return cards.join(kept.select("crawl_id", "page"), ["crawl_id", "page"], "left_semi"), kept
 
 
-# Attribute holding the map position on detail pages; its value is JSON.
-MAP_CONFIG_PATTERN = (r"""<[A-Za-z][^>]*?\sdata-map-config(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+# The first element with a data-map-config attribute, whose value is JSON.  Other
+# attributes are read whole, so that neither a ">" in their values nor a longer
+# name such as data-map-config-old misleads.
+_ATTRIBUTE_VALUE = r"""(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>"']+))?"""
+MAP_CONFIG_PATTERN = (
+    r"""<[A-Za-z][^\s>]*+(?:\s+(?!data-map-config[\s=/>])[^\s=>"']+""" + _ATTRIBUTE_VALUE + r""")*+"""
+    r"""\s+data-map-config(?=[\s=/>])(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
-# HTML entities that occur in attribute values, decoded in this order (&amp; last).
-_ENTITIES = [("&quot;", '"'), ("&#34;", '"'), ("&#x22;", '"'), ("&apos;", "'"), ("&#39;", "'"),
-             ("&#x27;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")]
+# Named entities of attribute values, decoded in this order (&amp; last).
+_ENTITIES = [("&quot;", '"'), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")]
 
 
 def decode_entities(c: Column) -> Column:
+    """Decode the entities that JSON in an attribute can need: ASCII by number, and named ones."""
+    numbers = F.array_distinct(F.regexp_extract_all(c, F.lit(r"&#([0-9]+|[xX][0-9A-Fa-f]+);"), F.lit(1)))
+    c = F.aggregate(numbers, c, lambda text, n: F.replace(
+        text, F.concat(F.lit("&#"), n, F.lit(";")),
+        F.char(F.when(F.lower(n).startswith("x"), F.conv(F.substr(n, F.lit(2)), 16, 10)).otherwise(n).cast("int"))))
     for ent, ch in _ENTITIES:
         c = F.replace(c, F.lit(ent), F.lit(ch))
     return c
 
 
 def map_config(html: Column) -> Column:
-    """Raw value of the first element's data-map-config attribute ('' if valueless, NULL if none)."""
-    found = html.rlike(r"<[A-Za-z][^>]*?\sdata-map-config")
-    value = F.concat(F.regexp_extract(html, MAP_CONFIG_PATTERN, 1), F.regexp_extract(html, MAP_CONFIG_PATTERN, 2),
-                     F.regexp_extract(html, MAP_CONFIG_PATTERN, 3))
-    return F.when(found, decode_entities(value))
+    """Raw value of the first element's data-map-config attribute ('' if valueless or absent)."""
+    shown = F.regexp_replace(html, r"(?s)<!--.*?-->", "")
+    return decode_entities(F.concat(*[F.regexp_extract(shown, MAP_CONFIG_PATTERN, i) for i in (1, 2, 3)]))
 
 
 def extract_coordinates(detail_pages: DataFrame) -> DataFrame:
     """Latitude and longitude from the first map configuration of each detail page.
 
-    NULL when the page failed, has no such element, or its value is not JSON
-    with numeric ``lat`` / ``lng`` (a quoted number is not a number).  Later
-    elements are never consulted.
+    Both are NULL when the page failed, has no such element, or its value is
+    not JSON with numeric ``lat`` and ``lng`` (a quoted number is not a
+    number).  Later elements are never consulted.
     """
     parsed = F.from_json(map_config(F.col("html")), "struct<lat: double, lng: double>")
-    return spread_for_cpu(detail_pages).select("url", "fetched_at", parsed["lat"].alias("latitude"),
-                               parsed["lng"].alias("longitude"))
+    both = parsed["lat"].isNotNull() & parsed["lng"].isNotNull()
+    return detail_pages.select("url", "fetched_at", F.when(both, parsed["lat"]).alias("latitude"),
+                               F.when(both, parsed["lng"]).alias("longitude"))
 
 
 def enrich_listing_coordinates(listings: DataFrame, coordinates: DataFrame) -> DataFrame:

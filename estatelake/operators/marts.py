@@ -75,31 +75,19 @@ def market_overview_recent(df: DataFrame, as_of, city=None, days: int = 7) -> Da
 
 DAILY_KEYS = ["day", "postal_code", "city", "property_type"]
 
-# Groups up to this many rows get an exact median even in the approximate rollup:
-# an interpolated median of a small group cannot be approximated by a sketch,
-# and the exact buffer of such a group is small.
-EXACT_GROUP_LIMIT = 10_000
-
 
 def daily_price_stats(df: DataFrame, approx: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Daily rollup per postal code, city and type over rows with positive price and size.
 
     ``median_price`` is the linearly interpolated 0.5 percentile.  With
-    ``approx`` groups larger than ``EXACT_GROUP_LIMIT`` use
-    ``percentile_approx`` (bounded memory per group); smaller groups stay
-    exact.  Group sizes come from a first, partial aggregation that is joined
-    back on the group keys.
+    ``approx`` it is halfway between the sketched lower and upper median, which
+    needs bounded memory per group and is exact for small groups.
     """
     rows = (df.filter((F.col("price") > 0) & (F.col("size_m2") > 0))
             .withColumn("day", F.to_date("scraped_at")))
     if approx:
-        sizes = rows.groupBy(*DAILY_KEYS).agg(F.count(F.lit(1)).alias("_n")).select(
-            *[F.col(k).alias(f"_k_{k}") for k in DAILY_KEYS], "_n")
-        rows = rows.join(sizes, [rows[k].eqNullSafe(sizes[f"_k_{k}"]) for k in DAILY_KEYS], "left") \
-            .drop(*[f"_k_{k}" for k in DAILY_KEYS])
-        small = F.col("_n") <= EXACT_GROUP_LIMIT
-        median = F.coalesce(F.percentile(F.when(small, _price()), F.lit(0.5)),
-                            F.percentile_approx(F.when(~small, _price()), 0.5, accuracy))
+        median = (F.percentile_approx(_price(), 0.5, accuracy)
+                  - F.percentile_approx(-_price(), 0.5, accuracy)) / 2
     else:
         median = F.percentile(_price(), F.lit(0.5))
     return rows.groupBy(*DAILY_KEYS).agg(
@@ -178,13 +166,12 @@ def market_inventory(df: DataFrame, as_of, city=None, property_type=None) -> Dat
         F.col("sold_this_week").cast("bigint"), F.col("avg_days_on_market").cast("double"))
 
 
-def market_summary(df: DataFrame, as_of, city=None, approx: bool = False,
-                   accuracy: int = 10_000) -> DataFrame:
-    """Market summary of the active market in one aggregation pass.
+def market_summary(df: DataFrame, as_of, city=None, approx: bool = False) -> DataFrame:
+    """Market summary of the active market.
 
-    Quartiles are exact interpolated percentiles; with ``approx`` a market of
-    more than ``EXACT_GROUP_LIMIT`` active listings uses ``percentile_approx``
-    (the size test reads at most that many rows).  Monthly change compares the last 30 days with the 30 before;
+    Quartiles are interpolated percentiles.  With ``approx`` listings are first
+    counted per price, so that the final task holds prices, not listings.
+    Monthly change compares the last 30 days with the 30 before;
     yearly change compares the last 30 days with the same 30 days a year
     earlier.  Months of inventory is active listings over listings sold in the
     last 30 days; absorption is its inverse.
@@ -193,10 +180,13 @@ def market_summary(df: DataFrame, as_of, city=None, approx: bool = False,
     active = is_active(as_of) & (F.col("price") > 0)
     positive = F.col("price") > 0
     price = F.when(active, _price())
+    shares = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     if approx:
-        approx = df.filter(active).limit(EXACT_GROUP_LIMIT + 1).count() > EXACT_GROUP_LIMIT
-    quartiles = (F.percentile_approx(price, [0.25, 0.5, 0.75], accuracy) if approx
-                 else F.percentile(price, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
+        counted = df.filter(active).groupBy(_price().alias("p")).count()
+        found = counted.agg(F.percentile("p", shares, F.col("count"))).first()[0] or [None] * 3
+        quartiles = F.first(F.array(*[F.lit(q).cast("double") for q in found]))
+    else:
+        quartiles = F.percentile(price, shares)
     one = df.agg(
         F.count_if(active).alias("active_listings"),
         F.avg(price).alias("avg_price"),

@@ -74,9 +74,12 @@ def neighborhood_ranking(df: DataFrame, as_of, city=None, limit: int = 10,
     Ranks are by growth descending, ties by name; ``row_number`` with a limit
     filter lets Spark keep only the top rows per city before the final sort.
     """
-    rows = _area_filter(df, city).filter(F.col("postal_code").isNotNull())
+    # Growth compares two periods of ``days``, so older rows need not be read.
+    rows = _area_filter(df, city).filter(
+        F.col("postal_code").isNotNull() & (F.col("price") > 0)
+        & (F.col("scraped_at") >= ts(as_of) - F.expr(f"INTERVAL {2 * days} DAYS")))
     per = rows.groupBy("city", F.substring("postal_code", 1, 4).alias("name")).agg(
-        growth(F.when(F.col("price") > 0, _price()), "scraped_at", as_of, days).alias("value"))
+        growth(_price(), "scraped_at", as_of, days).alias("value"))
     per = per.filter(F.col("value").isNotNull())
     w = Window.partitionBy("city").orderBy(F.desc("value"), F.asc("name"))
     return per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)

@@ -69,8 +69,8 @@ def scrape_ingest(spark: SparkSession, root: str, as_of: str = AS_OF,
                   max_pages: int = 5) -> tuple[DataFrame, str]:
     """The scrape load; returns the per-city report and the new store snapshot's path."""
     out = work_dir(spark, "scrape-ingest")
-    cards = extract.paginated_cards(_pages(spark, root), max_pages) \
-        .withColumn("source", F.lit(PORTAL_SOURCE)).withColumn("scraped_at", F.col("fetched_at"))
+    cards, _ = extract.paginated_cards(_pages(spark, root), max_pages)
+    cards = cards.withColumn("source", F.lit(PORTAL_SOURCE)).withColumn("scraped_at", F.col("fetched_at"))
     checked = cards.withColumn("reject_reason", staging.reject_reason())
     checked.filter(F.col("reject_reason").isNotNull()).write.mode("errorifexists").parquet(
         f"{out}/rejected_cards")
@@ -98,24 +98,25 @@ def basic_scrape_ingest(spark: SparkSession, root: str, as_of: str = AS_OF,
     A failed page fetch is skipped; every extracted card is loaded.
     """
     out = work_dir(spark, "basic-scrape-ingest")
-    cards = extract.paginated_cards(_pages(spark, root), max_pages, basic=True) \
-        .withColumn("source", F.lit(PORTAL_SOURCE)).withColumn("fetched_at", F.col("scraped_at"))
+    cards, pages = extract.paginated_cards(_pages(spark, root), max_pages, basic=True)
+    cards = cards.withColumn("source", F.lit(PORTAL_SOURCE)).withColumn("fetched_at", F.col("scraped_at"))
     listings = read_named(spark, root, "listings")
     updated = upsert.upsert_listings_basic(listings, cards, as_of,
                                            order_by=["fetched_at", "page", "position"])
     store.write_snapshot(updated, f"{out}/listings")
     per_city = cards.groupBy("city").agg(F.count(F.lit(1)).alias("cards"))
     flows = _count_per_city(cards.select("city", *LISTING_KEY).distinct(), listings)
-    report = per_city.join(flows, "city", "left").select(
-        "city", F.col("cards").cast("bigint"),
+    report = pages.select("city").distinct().join(per_city, "city", "left").join(flows, "city", "left").select(
+        "city", F.coalesce("cards", F.lit(0)).cast("bigint").alias("cards"),
         F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
         F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated"))
     report.write.mode("errorifexists").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 
-# The map-configuration attribute pattern as a SQL string literal body (quotes doubled).
-_MAP_CONFIG_SQL = extract.MAP_CONFIG_PATTERN.replace("'", "''")
+# The map-configuration attribute as a SQL string literal body (quotes doubled).
+_MAP_CONFIG_SQL = (r"""<[A-Za-z][^>]*?\sdata-map-config(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?"""
+                   .replace("'", "''"))
 
 EXTRACT_COORDINATES_SQL = f"""
 WITH a AS (
@@ -127,12 +128,14 @@ WITH a AS (
              '&quot;', '"'), '&#34;', '"'), '&#x22;', '"'), '&apos;', ''''), '&#39;', ''''),
              '&#x27;', ''''), '&lt;', '<'), '&gt;', '>'), '&amp;', '&') END AS v
   FROM detail_pages)
-SELECT url, fetched_at,
+SELECT url, fetched_at, CASE WHEN lng IS NOT NULL THEN lat END AS latitude,
+       CASE WHEN lat IS NOT NULL THEN lng END AS longitude
+FROM (SELECT url, fetched_at,
        CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.lat') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
-            THEN CAST(json_extract(v, '$.lat') AS DOUBLE) END AS latitude,
+            THEN CAST(json_extract(v, '$.lat') AS DOUBLE) END AS lat,
        CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.lng') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
-            THEN CAST(json_extract(v, '$.lng') AS DOUBLE) END AS longitude
-FROM a
+            THEN CAST(json_extract(v, '$.lng') AS DOUBLE) END AS lng
+FROM a)
 """
 
 ENRICH_LISTING_COORDINATES_SQL = f"""

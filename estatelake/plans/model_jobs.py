@@ -109,17 +109,24 @@ def train_price_model_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "metrics"))
 
 
-def score_listings_job(spark: SparkSession, root: str) -> DataFrame:
-    """Score every training-set row with the champion model and append to the predictions table."""
+def score_listings_job(spark: SparkSession, root: str, predictions_table: str | None = None) -> DataFrame:
+    """Score every training-set row with the champion model and append to the predictions table.
+
+    Give the table's location to collect the predictions of many runs in it;
+    the rows of this run are returned.
+    """
     train, names = _training(spark, root)
     train = train.persist()
     _, fitted = models.train_price_models(train, names, MODEL_VERSION)
     champion = models.champion_of(fitted)
     scored = models.score_listings(champion, train, names, AS_OF)
     path = os.path.join(work_dir(spark, "predictions"), "predictions")
-    scored.write.mode("append").parquet(path)
+    scored.write.parquet(path)
+    scored = spark.read.parquet(path)
+    if predictions_table:
+        scored.write.mode("append").parquet(predictions_table)
     train.unpersist()
-    return spark.read.parquet(path)
+    return scored
 
 
 def _rule_predictions(listings: DataFrame, version: str, city_factors=None) -> DataFrame:

@@ -51,12 +51,14 @@ WHERE {_RECENT} AND (price < 50000 OR price > 5000000 OR size_m2 < 20 OR size_m2
 """
 
 
-def freshness_metric_job(spark: SparkSession, root: str) -> DataFrame:
-    """Append the freshness metric to a metrics table and return the appended row."""
+def freshness_metric_job(spark: SparkSession, root: str, metrics_table: str | None = None) -> DataFrame:
+    """Append the freshness metric to a metrics table and return the appended row.
+
+    Give the table's location to collect the rows of many runs in it.
+    """
     metric = quality.freshness_metric(_listings(spark, root), AS_OF, LOOKBACK)
-    path = os.path.join(work_dir(spark, "metrics"), "listing_metrics")
-    quality.append_metric(metric, path)
-    return spark.read.parquet(path)
+    quality.append_metric(metric, metrics_table or os.path.join(work_dir(spark, "metrics"), "listing_metrics"))
+    return metric
 
 
 FRESHNESS_METRIC_SQL = f"""
@@ -74,7 +76,8 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report(_listings(spark, root), AS_OF, LOOKBACK)
 
 
-def quality_gate_run(spark: SparkSession, root: str, enforce: bool = True) -> DataFrame:
+def quality_gate_run(spark: SparkSession, root: str, enforce: bool = True,
+                     metrics_table: str | None = None) -> DataFrame:
     """The scheduled quality task: one summary row, the freshness metric appended.
 
     The summary is written to the run folder first; then, with ``enforce``,
@@ -84,7 +87,7 @@ def quality_gate_run(spark: SparkSession, root: str, enforce: bool = True) -> Da
     listings = _listings(spark, root)
     out = work_dir(spark, "quality-gate")
     quality.append_metric(quality.freshness_metric(listings, AS_OF, LOOKBACK),
-                          os.path.join(out, "listing_metrics"))
+                          metrics_table or os.path.join(out, "listing_metrics"))
     path = os.path.join(out, "summary")
     quality.quality_summary(listings, AS_OF, LOOKBACK).write.mode("errorifexists").parquet(path)
     summary = spark.read.parquet(path)

@@ -15,7 +15,9 @@ from estatelake.streaming.observations import read_observation_stream
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_observation_stream(spark, root, glob="observations.parquet")
+    # The bracket makes this a path pattern: the file source then takes a table
+    # stored as one file as well as a folder of part files.
+    return read_observation_stream(spark, os.path.join(root, "observations.parque[t]"))
 
 
 def price_changes_job(spark: SparkSession, root: str) -> DataFrame:
@@ -31,17 +33,22 @@ FROM l WHERE old_price IS NOT NULL AND old_price <> price
 """
 
 
-def stream_upsert_job(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Stream the observations into a copy of the listings store and return the final store."""
-    state = work_dir(spark, "stream-upsert")
+def stream_upsert_job(spark: SparkSession, root: str, as_of: str = AS_OF,
+                      state_dir: str | None = None) -> DataFrame:
+    """Stream the observations into a copy of the listings store and return the final store.
+
+    A run with the ``state_dir`` of an earlier one continues where that stopped.
+    """
+    state = state_dir or work_dir(spark, "stream-upsert")
     return upsert_stream.stream_upsert(
         spark, read_named(spark, root, "listings"), _stream(spark, root),
         os.path.join(state, "listings"), os.path.join(state, "checkpoint"), as_of)
 
 
-def price_change_alerts_job(spark: SparkSession, root: str, alert_pct: float = 5.0) -> DataFrame:
+def price_change_alerts_job(spark: SparkSession, root: str, alert_pct: float = 5.0,
+                            state_dir: str | None = None) -> DataFrame:
     return price_alerts.price_change_alerts(spark, _stream(spark, root),
-                                            work_dir(spark, "price-alerts"), alert_pct)
+                                            state_dir or work_dir(spark, "price-alerts"), alert_pct)
 
 
 PRICE_CHANGE_ALERTS_SQL = f"""
@@ -49,9 +56,9 @@ SELECT *, abs(change_percent) >= 5 AS alert FROM ({PRICE_CHANGES_SQL})
 """
 
 
-def daily_price_stats_stream_job(spark: SparkSession, root: str) -> DataFrame:
+def daily_price_stats_stream_job(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     return daily_stats_stream.daily_price_stats_stream(spark, _stream(spark, root),
-                                                       work_dir(spark, "daily-stats-stream"))
+                                                       state_dir or work_dir(spark, "daily-stats-stream"))
 
 
 DAILY_PRICE_STATS_STREAM_SQL = """

@@ -30,11 +30,12 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "estatelake",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings every job relies on."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -88,16 +89,3 @@ def ship_package(spark: SparkSession) -> None:
                                   base_dir=os.path.basename(package_dir))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
-
-
-def spread_for_cpu(df):
-    """Spread a CPU-heavy step over every core when its input has fewer partitions.
-
-    Large inputs already arrive in many file splits and are left alone (no
-    shuffle); a small input of a few big rows (landed web pages) would
-    otherwise be parsed by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

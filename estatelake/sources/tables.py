@@ -59,7 +59,9 @@ def read_table(spark: SparkSession, path: str, ddl: str, what: str | None = None
 
     With ``file_order`` the rows also carry their (file, row index) position
     under that column name, for operators whose rule is "first in file order".
+    Dates of the platform are UTC dates, so the session is set to UTC.
     """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(path)
     checked = require_schema(df, struct(ddl), what or path)
     if file_order is None:

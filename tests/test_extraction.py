@@ -103,8 +103,13 @@ def test_map_position_rules(spark):
         ("e", '<p>no map here</p>'),
         ("f", None),
         ("g", '<div data-map-config="{&quot;lat&quot;: &quot;52.1&quot;, &quot;lng&quot;: 4}"></div>'),
+        ("h", """<!-- <p data-map-config='{"lat": 9, "lng": 9}'> --><p data-map-config='{"lat": 1.5, "lng": 2.5}'>"""),
+        ("i", """<p title="a > b" data-map-config='{"lat": 1.5, "lng": 2.5}'>"""),
+        ("j", '<p data-map-config="&#123;&#x22;lat&#34;: 1.5, &quot;lng&quot;: 2.5&#125;">'),
+        ("k", """<p data-map-config-old="x"></p><p data-map-config='{"lat": 1.5, "lng": 2.5}'>"""),
     ]
     df = spark.createDataFrame([(u, h, T) for u, h in rows], "url string, html string, fetched_at timestamp")
     got = {r["url"]: (r["latitude"], r["longitude"]) for r in extract.extract_coordinates(df).collect()}
     assert got == {"a": (52.1, 4.9), "b": (51.5, 5.5), "c": (None, None), "d": (None, None),
-                   "e": (None, None), "f": (None, None), "g": (None, 4.0)}
+                   "e": (None, None), "f": (None, None), "g": (None, None), "h": (1.5, 2.5), "i": (1.5, 2.5),
+                   "j": (1.5, 2.5), "k": (1.5, 2.5)}

@@ -10,7 +10,7 @@ from estatelake.sources.tables import read_named
 
 def test_scrape_ingest_laws(spark, sf001):
     report = extraction_jobs.scrape_ingest_run(spark, sf001).collect()
-    cards = extract.paginated_cards(read_named(spark, sf001, "search_pages"), 5) \
+    cards = extract.paginated_cards(read_named(spark, sf001, "search_pages"), 5)[0] \
         .withColumn("reject_reason", staging.reject_reason())
     valid = cards.filter(F.col("reject_reason").isNull()).withColumn("source", F.lit("portal_a"))
     keys = {r["city"]: r["n"] for r in valid.select("city", "source", "source_id").distinct()
@@ -22,7 +22,7 @@ def test_scrape_ingest_laws(spark, sf001):
 
 
 def test_scrape_ingest_rerun_changes_nothing(spark, sf001):
-    cards = extract.paginated_cards(read_named(spark, sf001, "search_pages"), 5) \
+    cards = extract.paginated_cards(read_named(spark, sf001, "search_pages"), 5)[0] \
         .withColumn("source", F.lit("portal_a")).withColumn("scraped_at", F.col("fetched_at"))
     valid = cards.filter(staging.reject_reason().isNull())
     listings = read_named(spark, sf001, "listings")
@@ -34,8 +34,10 @@ def test_scrape_ingest_rerun_changes_nothing(spark, sf001):
 
 
 def test_basic_ingest_laws(spark, sf001):
-    for r in extraction_jobs.basic_scrape_ingest(spark, sf001).collect():
-        assert r["cards"] >= r["inserted"] + r["updated"] > 0
+    rows = extraction_jobs.basic_scrape_ingest(spark, sf001).collect()
+    assert all(r["cards"] >= r["inserted"] + r["updated"] >= 0 for r in rows)
+    pages = extract.cut_pagination(read_named(spark, sf001, "search_pages"), 10)
+    assert sorted(r["city"] for r in rows) == sorted(r["city"] for r in pages.select("city").distinct().collect())
 
 
 def test_quality_gate_records_metric(spark, sf001):

@@ -120,9 +120,8 @@ def test_approximate_summary_within_band(spark, sf001):
     assert q[4] <= approx["q3_price"] <= q[5]
 
 
-def test_large_groups_use_the_sketch_within_band(spark, monkeypatch):
+def test_approximate_median_of_large_and_small_groups(spark):
     from estatelake.operators import marts
-    monkeypatch.setattr(marts, "EXACT_GROUP_LIMIT", 100)
     rows = spark.range(5000).select(
         F.lit("1000AB").alias("postal_code"), F.lit("X").alias("city"), F.lit("house").alias("property_type"),
         ((F.col("id") * 7919) % 5000 * 100 + 50000).cast("decimal(12,2)").alias("price"),

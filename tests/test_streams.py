@@ -86,3 +86,20 @@ def test_price_alerts_equal_batch_across_restart(spark, landed):
         spark, read_observation_stream(spark, inbox, max_files_per_trigger=1), state, 5.0)
     want = price_alerts.with_alert(trends.price_changes(obs), 5.0)
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_streams_read_tables_of_part_files(spark, sf001, tmp_path):
+    from estatelake.plans import stream_jobs
+    for name in ["observations", "listings"]:
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    from_file = stream_jobs.price_change_alerts_job(spark, sf001)
+    from_folder = stream_jobs.price_change_alerts_job(spark, str(tmp_path))
+    assert from_file.count() > 0
+    assert from_file.exceptAll(from_folder).count() == from_folder.exceptAll(from_file).count() == 0
+
+
+def test_days_are_utc_days_in_any_session(spark, sf001):
+    from estatelake.plans import report_jobs
+    expected = {tuple(r) for r in report_jobs.daily_price_stats_job(spark, sf001).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    assert {tuple(r) for r in report_jobs.daily_price_stats_job(spark, sf001).collect()} == expected
