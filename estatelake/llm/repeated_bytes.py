@@ -3,16 +3,20 @@
 Texts are first cut into pieces at minimisers: among all short strings inside
 a long window the one with the smallest hash is its minimiser, so equal windows
 have the same one.  Pieces whose minimiser occurs once cannot repeat and drop
-out.  The others meet by minimiser, where their suffixes are compared through
-Burrows-Wheeler transforms: shards of pieces are transformed on their own, and
-the transforms are merged by refining their interleaving one character per
-round.  Suffixes still together after as many rounds as a window has bytes are
-repeated windows; suffixes are never sorted again across shards.
+out.  The others meet by minimiser.  Where all pieces of a minimiser are equal,
+all of their windows repeat; different ones are compared by their suffixes
+through Burrows-Wheeler transforms: shards of pieces are transformed on their
+own, and the transforms are merged by refining their interleaving one character
+of eight bytes per round.  Suffixes still together after as many rounds as a
+window has characters are repeated windows; suffixes are never sorted again
+across shards.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estatelake.llm.hashing import BASE, BYTE_VALUES, prefix_sums, slice_hashes
+from estatelake.llm.hashing import BASE, BYTE_VALUES, SLICE_BYTES, prefix_sums, slice_hashes
 from estatelake.session import ship_package, work_dir
 from estatelake.sources.tables import table_path
 
@@ -32,7 +36,7 @@ MINIMISER_BYTES = 64
 
 # Bytes of pieces transformed on their own, and merged at once.  A merge holds
 # whole groups of one minimiser, so a larger group makes a larger merge.
-SHARD_BYTES, MERGE_BYTES = 1 << 16, 1 << 20
+SHARD_BYTES, MERGE_BYTES = 1 << 16, 1 << 18
 
 RANGES = "array<struct<start:int,end:int>>"
 
@@ -54,61 +58,82 @@ def minimiser_runs(text: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     return low[first], at[first], first, np.append(first[1:], len(at)) - 1
 
 
-def shard_transform(pieces: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Transform of a shard: the symbol before each suffix, and the suffix's piece and position.
+def as_characters(pieces: list[bytes], step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces as strings of characters of ``step`` bytes, one beginning at every byte.
 
-    Suffixes are ordered by their first ``width`` bytes, which is as far as
-    merging looks.  Symbol 0 marks the end of a piece.
+    Returns a number per position that equal characters share, and the sizes and
+    first positions of the pieces.  Sizes are whole characters and leave room for an end mark.
     """
-    order = sorted(range(len(pieces)), key=pieces.__getitem__)
-    rows = sorted((pieces[k][i:i + width], rank, i)
-                  for rank, k in enumerate(order) for i in range(len(pieces[k]) + 1))
-    before = np.array([pieces[order[r]][i - 1] + 1 if i else 0 for _, r, i in rows], dtype=np.uint16)
-    return before, np.array([order[r] for _, r, _ in rows]), np.array([i for _, _, i in rows])
-
-
-def merge_transforms(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave the suffixes of several shards by their first ``rounds`` symbols.
-
-    Returns for each merged row its place in the concatenated shards, and a
-    number that equal beginnings share.  In each round every suffix is
-    preceded by its symbol from the transform; a stable sort by that symbol
-    alone gives the order by one more symbol.
+    sizes = np.array([(len(p) // step + 1) * step for p in pieces])
+    text = b"".join(p.ljust(size, b"\xff") for p, size in zip(pieces, sizes)) + bytes(8)
+    words = np.ndarray(len(text) - 8, "<u8", text, strides=(1,)) & np.uint64((1 << 8 * step) - 1)
+    return np.unique(words, return_inverse=True)[1], sizes, np.cumsum(sizes) - sizes
+
+
+def shard_order(characters: np.ndarray, following: np.ndarray, count: int) -> np.ndarray:
+    """Positions of one shard ordered by at least ``count`` characters, reading twice as many each time."""
+    rank, reach = characters, 1
+    while True:
+        order = np.argsort(rank)
+        ranked = rank[order]
+        if reach >= count:
+            return order
+        rank = np.empty_like(order)
+        rank[order] = np.cumsum(np.concatenate([[False], ranked[1:] != ranked[:-1]]))
+        rank = rank * len(rank) + rank[following]
+        following = following[following]
+        reach *= 2
+
+
+def merge_transforms(characters: np.ndarray, shard: np.ndarray, start: np.ndarray, windows: np.ndarray,
+                     width: int, step: int) -> np.ndarray:
+    """Interleave the suffixes of several shards until they are in order as far as a window reaches.
+
+    The transforms of all shards follow one another: per suffix, in the order of
+    its shard, the character before it, its shard, where it starts in its piece,
+    and how many windows that piece has.  Returns for the suffixes that start
+    windows, in the same order, a number that equal windows share.
+
+    Each round puts the character from the transform before every suffix; a
+    stable sort by that character alone gives the order by one more.  Windows
+    are read from their ends, so a round takes only the suffixes they have reached.
     """
-    symbols = np.concatenate(transforms)
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    together = np.zeros(len(symbols), dtype=np.int64)
-    for _ in range(rounds):
-        place = np.argsort(shard, kind="stable")
-        now = np.empty_like(symbols)
-        now[place] = symbols
-        order = np.argsort(now, kind="stable")
-        shard, now, previous = shard[order], now[order], together[order]
-        new = np.ones(len(now), dtype=bool)
-        # Ends of pieces differ from everything, each other included.
-        new[1:] = (now[1:] != now[:-1]) | (previous[1:] != previous[:-1]) | (now[1:] == 0)
-        together = np.cumsum(new)
-    rows = np.empty(len(symbols), dtype=np.int64)
-    rows[np.argsort(shard, kind="stable")] = np.arange(len(symbols))
-    return rows, together
+    shard = shard[start < windows]
+    row = np.arange(len(shard))
+    together = np.zeros(len(shard), dtype=np.int64)
+    now = np.empty(len(shard), dtype=np.int64)
+    for reached in range(width, 0, -step):
+        now[np.argsort(shard, kind="stable")] = characters[(start >= reached) & (start < reached + windows)]
+        # With the row number in the low half, any sort is a stable one.
+        now <<= 32
+        now |= row
+        now.sort()
+        order = now & 0xFFFFFFFF
+        now >>= 32
+        shard, previous = shard[order], together[order]
+        together[:1] = 0
+        np.cumsum((now[1:] != now[:-1]) | (previous[1:] != previous[:-1]), out=together[1:])
+    return together[np.argsort(shard, kind="stable")]
 
 
 def repeated_windows(pieces: list[bytes], copies: list[int], width: int) -> list[np.ndarray]:
     """Start positions, per piece, of the windows that occur more than once in all pieces and copies."""
-    shards, size = [[]], 0
-    for k, piece in enumerate(pieces):
-        if size and size + len(piece) > SHARD_BYTES:
-            shards.append([])
-            size = 0
-        shards[-1].append(k)
-        size += len(piece)
-    parts = [shard_transform([pieces[k] for k in s], width) for s in shards]
-    rows, together = merge_transforms([p[0] for p in parts], width)
-    piece = np.concatenate([np.array(s)[p[1]] for s, p in zip(shards, parts)])[rows]
-    start = np.concatenate([p[2] for p in parts])[rows]
-    whole = start + width <= np.array([len(p) for p in pieces])[piece]
-    times = np.bincount(together[whole], np.array(copies)[piece[whole]], together.max() + 1)
-    hit = whole & (times[together] > 1)
+    step = math.gcd(width, 8)
+    characters, sizes, first = as_characters(pieces, step)
+    piece = np.repeat(np.arange(len(pieces)), sizes)
+    start = np.arange(len(piece)) - first[piece]
+    # Pieces are read as rings, so every suffix has a character before it.
+    following = first[piece] + (start + step) % sizes[piece]
+    preceding = first[piece] + (start - step) % sizes[piece]
+    bounds = [0, *first[np.flatnonzero(np.diff(first // SHARD_BYTES)) + 1], len(piece)]
+    order = np.concatenate([low + shard_order(characters[low:high], following[low:high] - low, width // step)
+                            for low, high in zip(bounds, bounds[1:])])
+    shard = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint16), np.diff(bounds))
+    piece, start = piece[order], start[order].astype(np.int32)
+    windows = np.array([len(p) - width + 1 for p in pieces], dtype=np.int32)[piece]
+    together = merge_transforms(characters[preceding[order]], shard, start, windows, width, step)
+    piece, start = piece[start < windows], start[start < windows]
+    hit = np.bincount(together, np.array(copies)[piece])[together] > 1
     piece, start = piece[hit], start[hit]
     order = np.lexsort((start, piece))
     return np.split(start[order], np.searchsorted(piece[order], np.arange(1, len(pieces))))
@@ -150,13 +175,15 @@ def repeated_ranges(docs: DataFrame, width: int = REPEATED_BYTES) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(),
                                     batch.column("text").cast(pa.binary()).to_pylist()):
-                low, at, first, last = minimiser_runs(np.frombuffer(text, np.uint8), width)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(low.view(np.int64)), pa.array(np.full(len(low), doc_id)),
-                     pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-                    names=["h", "doc_id", "first", "last"])
-
-    every = texts.mapInArrow(runs, "h long, doc_id long, first int, last int")
+                for begin in range(0, len(text) - width + 1, SLICE_BYTES):
+                    part = np.frombuffer(text, np.uint8)[begin:begin + SLICE_BYTES + width - 1]
+                    low, _, first, last = minimiser_runs(part, width)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(low.view(np.int64)), pa.array(np.full(len(low), doc_id)),
+                         pa.array((first + begin).astype(np.int32)), pa.array((last + begin).astype(np.int32))],
+                        names=["h", "doc_id", "first", "last"])
+
+    every = stored(texts.mapInArrow(runs, "h long, doc_id long, first int, last int"), "runs")
     shared = stored(every.groupBy("h").count().filter("count > 1").select("h"), "shared")
     near = (every.join(shared, "h", "left_semi").join(copies.filter("doc_id > first").select("doc_id"), "doc_id", "left_anti")
             .groupBy("doc_id").agg(F.collect_list(F.struct("h", "first", "last")).alias("runs")))
@@ -179,26 +206,35 @@ def repeated_ranges(docs: DataFrame, width: int = REPEATED_BYTES) -> DataFrame:
     distinct = pieces.groupBy("h", "digest").agg(F.first("piece").alias("piece"), F.count("*").alias("n"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def results(rows: list[dict]) -> pa.RecordBatch:
-            found = repeated_windows([r["piece"] for r in rows], [r["n"] for r in rows], width)
+        def results(rows: list[dict], ranges: list[list[dict]]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [pa.array([r["h"] for r in rows], pa.int64()), pa.array([r["digest"] for r in rows], pa.binary()),
-                 pa.array([covered_ranges(f, width) for f in found],
-                          pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
+                 pa.array(ranges, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                 names=["h", "digest", "ranges"])
 
+        def merged(rows: list[dict]) -> pa.RecordBatch:
+            found = repeated_windows([r["piece"] for r in rows], [r["n"] for r in rows], width)
+            return results(rows, [covered_ranges(f, width) for f in found])
+
         rows, size = [], 0
-        for batch in batches:
-            for r in batch.to_pylist():
-                if size > MERGE_BYTES and r["h"] != rows[-1]["h"]:
-                    yield results(rows)
-                    rows, size = [], 0
-                rows.append(r)
-                size += len(r["piece"])
+        pieces = (r for batch in batches for r in batch.to_pylist())
+        for _, group in itertools.groupby(pieces, key=lambda r: r["h"]):
+            group = list(group)
+            if len(group) == 1:
+                if group[0]["n"] > 1:
+                    yield results(group, [[{"start": 0, "end": len(group[0]["piece"])}]])
+                continue
+            rows += group
+            size += sum(len(r["piece"]) for r in group)
+            if size > MERGE_BYTES:
+                yield merged(rows)
+                rows, size = [], 0
         if rows:
-            yield results(rows)
+            yield merged(rows)
 
-    compared = stored(distinct.repartition("h").sortWithinPartitions("h").mapInArrow(
+    # A given number of tasks: comparing takes far longer than its bytes suggest.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    compared = stored(distinct.repartition(tasks, "h").sortWithinPartitions("h").mapInArrow(
         compare, f"h long, digest binary, ranges {RANGES}").filter(F.size("ranges") > 0), "compared")
     found = (pieces.select("h", "digest", "doc_id", "first").join(compared, ["h", "digest"])
              .select("doc_id", F.explode("ranges").alias("r"), "first")
