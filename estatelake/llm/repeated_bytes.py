@@ -42,20 +42,24 @@ RANGES = "array<struct<start:int,end:int>>"
 
 
 def minimiser_runs(text: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one minimiser: its hash and position, first and last window start."""
-    n = len(text) - MINIMISER_BYTES + 1
-    starts = np.arange(n)
-    low = slice_hashes(prefix_sums(BYTE_VALUES[text], BASE), starts, starts + MINIMISER_BYTES, BASE)
-    at, covered, span = starts, 1, width - MINIMISER_BYTES + 1
-    hashes = low
+    """Runs of windows with one minimiser: its hash and position, first and last window start.
+
+    Takes up to ``2 * SLICE_BYTES`` bytes.
+    """
+    starts = np.arange(len(text) - MINIMISER_BYTES + 1, dtype=np.uint64)
+    ends = starts.astype(np.int64) + MINIMISER_BYTES
+    hashes = slice_hashes(prefix_sums(BYTE_VALUES[text], BASE), ends - MINIMISER_BYTES, ends, BASE)
+    # Positions fill the low bits, so of equal hashes the leftmost is the smallest.
+    low_bits = np.uint64(2 * SLICE_BYTES - 1)
+    smallest = hashes & ~low_bits | starts
+    covered, span = 1, width - MINIMISER_BYTES + 1
     while covered < span:
         step = min(covered, span - covered)
-        right = low[step:] < low[:-step]  # of equal hashes the leftmost counts
-        at = np.where(right, at[step:], at[:-step])
-        low = hashes[at]
+        smallest = np.minimum(smallest[step:], smallest[:-step])
         covered += step
+    at = (smallest & low_bits).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-    return low[first], at[first], first, np.append(first[1:], len(at)) - 1
+    return hashes[at[first]], at[first], first, np.append(first[1:], len(at)) - 1
 
 
 def as_characters(pieces: list[bytes], step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,15 +177,17 @@ def repeated_ranges(docs: DataFrame, width: int = REPEATED_BYTES) -> DataFrame:
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(),
                                     batch.column("text").cast(pa.binary()).to_pylist()):
                 for begin in range(0, len(text) - width + 1, SLICE_BYTES):
                     part = np.frombuffer(text, np.uint8)[begin:begin + SLICE_BYTES + width - 1]
                     low, _, first, last = minimiser_runs(part, width)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(low.view(np.int64)), pa.array(np.full(len(low), doc_id)),
-                         pa.array((first + begin).astype(np.int32)), pa.array((last + begin).astype(np.int32))],
-                        names=["h", "doc_id", "first", "last"])
+                    found.append((low.view(np.int64), np.full(len(low), doc_id),
+                                  (first + begin).astype(np.int32), (last + begin).astype(np.int32)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
+                                                 names=["h", "doc_id", "first", "last"])
 
     every = stored(texts.mapInArrow(runs, "h long, doc_id long, first int, last int"), "runs")
     shared = stored(every.groupBy("h").count().filter("count > 1").select("h"), "shared")
