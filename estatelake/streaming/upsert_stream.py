@@ -1,57 +1,53 @@
 """Streaming ingest into the listings store.
 
-Each micro-batch is applied to the latest committed store snapshot with the
-upsert rules and written as the next snapshot.  The snapshot also keeps, per
-key, the highest ``seq`` applied so far: a replayed observation (same ``seq``)
-arriving in a later micro-batch is dropped, and a micro-batch that is re-run
-after a restart applies only rows that are not yet reflected.
+Each micro-batch appends only its first and last observation per listing to a
+table of changes; the store is not touched.  At the end of a run the changes
+are merged into the store as it was before the first run, and the result is
+committed as one snapshot.  First and last are decided by ``seq`` over all
+changes, so neither the order of arrival nor a replayed row or micro-batch
+makes a difference.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.functions.keys import LISTING_KEY
+from estatelake.functions.keys import LISTING_KEY, order_key
 from estatelake.operators.upsert import upsert_listings
 from estatelake.schemas import LISTING_COLUMNS
 from estatelake.sources import store
 from estatelake.streaming.observations import run_to_end
 
-APPLIED_SEQ = "_applied_seq"
-
-
-def _initial(spark: SparkSession, listings: DataFrame, root: str) -> None:
-    if store.current_snapshot(spark, root) is None:
-        store.write_snapshot(listings.select(*LISTING_COLUMNS).withColumn(
-            APPLIED_SEQ, F.lit(None).cast("bigint")), root)
-
 
-def apply_micro_batch(spark: SparkSession, batch: DataFrame, root: str, as_of) -> None:
-    """Apply one micro-batch of observations to the store snapshot below ``root``."""
-    current = spark.read.parquet(store.current_snapshot(spark, root))
-    applied = current.select(*LISTING_KEY, APPLIED_SEQ)
-    fresh = (batch.dropDuplicates()
-             .join(applied, LISTING_KEY, "left")
-             .filter(F.col(APPLIED_SEQ).isNull() | (F.col("seq") > F.col(APPLIED_SEQ)))
-             .drop(APPLIED_SEQ))
-    if fresh.limit(1).count() == 0:
-        return
-    last_seq = fresh.groupBy(*LISTING_KEY).agg(F.max("seq").alias("_new_seq"))
-    updated = upsert_listings(current.drop(APPLIED_SEQ), fresh, as_of)
-    merged = (updated.join(applied, LISTING_KEY, "left").join(last_seq, LISTING_KEY, "left")
-              .withColumn(APPLIED_SEQ, F.greatest(APPLIED_SEQ, "_new_seq")).drop("_new_seq"))
-    store.write_snapshot(merged.select(*LISTING_COLUMNS, APPLIED_SEQ), root)
+def append_changes(batch: DataFrame, path: str) -> None:
+    """Append the first and the last observation of each listing in a micro-batch."""
+    row, order = F.struct(*batch.columns), order_key("seq")
+    (batch.groupBy(*LISTING_KEY)
+     .agg(F.array(F.min_by(row, order), F.max_by(row, order)).alias("ends"))
+     .select(F.explode("ends").alias("o")).select("o.*")
+     .write.mode("append").parquet(path))
 
 
 def stream_upsert(spark: SparkSession, listings: DataFrame, observations_stream: DataFrame,
                   store_root: str, checkpoint: str, as_of) -> DataFrame:
-    """Run the ingest stream to the end of the available input and return the current store."""
-    _initial(spark, listings, store_root)
-    writer = (observations_stream.writeStream
-              .foreachBatch(lambda df, epoch: apply_micro_batch(spark, df, store_root, as_of))
-              .option("checkpointLocation", checkpoint))
-    run_to_end(writer)
+    """Run the ingest stream to the end of the available input and return the current store.
+
+    ``listings`` is the store before the first run; later runs on the same
+    ``store_root`` continue from what the first one kept of it.
+    """
+    start, changes = os.path.join(store_root, "start"), os.path.join(store_root, "changes")
+    if store.current_snapshot(spark, start) is None:
+        spark.createDataFrame([], observations_stream.schema).write.mode("append").parquet(changes)
+        store.write_snapshot(listings.select(*LISTING_COLUMNS), start)
+    run_to_end(observations_stream.writeStream
+               .foreachBatch(lambda df, epoch: append_changes(df, changes))
+               .option("checkpointLocation", checkpoint))
+    before = spark.read.parquet(store.current_snapshot(spark, start))
+    seen = spark.read.schema(observations_stream.schema).parquet(changes)
+    store.write_snapshot(upsert_listings(before, seen, as_of), store_root)
     return read_store(spark, store_root)
 
 

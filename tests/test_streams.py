@@ -61,6 +61,20 @@ def test_stream_upsert_equals_batch_across_restart(spark, odd, landed):
     assert _rows(got) == _rows(want)
 
 
+def test_stream_upsert_does_not_depend_on_arrival_order(spark, odd, landed):
+    _, files, obs = landed
+    state = tempfile.mkdtemp(prefix="stream-upsert-late-")
+    inbox = os.path.join(state, "inbox")
+    listings = read_named(spark, odd, "listings")
+    late_first = files[::-1] + files[:1]  # the first file is replayed at the end
+    for upto in (1, len(late_first)):
+        _arrive(late_first, upto, inbox)
+        got = upsert_stream.stream_upsert(
+            spark, listings, read_observation_stream(spark, inbox, max_files_per_trigger=1),
+            os.path.join(state, "store"), os.path.join(state, "ck"), AS_OF)
+    assert _rows(got) == _rows(upsert.upsert_listings(listings, obs, AS_OF))
+
+
 def test_daily_stream_equals_batch_across_restart(spark, landed):
     _, files, obs = landed
     state = tempfile.mkdtemp(prefix="daily-stream-")
