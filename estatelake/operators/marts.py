@@ -247,16 +247,33 @@ def municipal_income(neighbourhood_records: DataFrame) -> DataFrame:
 
 
 def market_metrics(listings: DataFrame, neighbourhood_records: DataFrame, as_of) -> DataFrame:
-    """Daily market-metrics snapshot per postal code for ``as_of``.
+    """Daily market-metrics snapshot per postal code for ``as_of``."""
+    return _metrics_per_date(listings.withColumn("as_of", ts(as_of)), neighbourhood_records)
 
-    One aggregation per postal code computes prices of the active market,
-    30/90-day trends, flow counts and days on market; municipal income is
-    joined on the city (a small table: one row per municipality).
+
+def market_metrics_history(listings: DataFrame, neighbourhood_records: DataFrame, first, last) -> DataFrame:
+    """Market-metrics snapshots for every day from ``first`` to ``last``, in one pass over the listings.
+
+    The rows of each date equal ``market_metrics`` for that date, so a longer
+    series changes none of them.
+    """
+    needed = listings.select("postal_code", "city", "price", "size_m2", "scraped_at", "listed_date", "sold_date")
+    dates = F.sequence(ts(first), ts(last), F.expr("INTERVAL 1 DAY"))
+    return _metrics_per_date(needed.withColumn("as_of", F.explode(dates)), neighbourhood_records)
+
+
+def _metrics_per_date(listings: DataFrame, neighbourhood_records: DataFrame) -> DataFrame:
+    """Market metrics of listings that carry the date to judge them by in ``as_of``.
+
+    One aggregation per postal code and date computes prices of the active
+    market, 30/90-day trends, flow counts and days on market; municipal income
+    is joined on the city (a small table: one row per municipality).
     """
+    as_of = F.col("as_of")
     active = is_active(as_of)
     active_priced = active & (F.col("price") > 0)
     positive = F.col("price") > 0
-    per_pc = listings.filter(F.col("postal_code").isNotNull()).groupBy("postal_code").agg(
+    per_pc = listings.filter(F.col("postal_code").isNotNull()).groupBy("postal_code", "as_of").agg(
         F.min("city").alias("city"),
         F.avg(F.when(active_priced & (F.col("size_m2") > 0), _price_per_m2())).alias("avg_price_per_m2"),
         F.percentile(F.when(active_priced, _price()), F.lit(0.5)).alias("median_price"),
@@ -273,7 +290,7 @@ def market_metrics(listings: DataFrame, neighbourhood_records: DataFrame, as_of)
     joined = per_pc.withColumn("city_key", F.lower(F.trim("city"))).join(income, "city_key", "left")
     return joined.select(
         "postal_code", "city",
-        F.to_date(ts(as_of)).alias("metric_date"),
+        F.to_date(as_of).alias("metric_date"),
         F.col("avg_price_per_m2").cast("double"),
         F.col("median_price").cast("double"),
         F.col("min_price").cast("double"), F.col("max_price").cast("double"),
@@ -284,7 +301,7 @@ def market_metrics(listings: DataFrame, neighbourhood_records: DataFrame, as_of)
         F.try_divide(F.col("median_price"), F.col("income") * 1000).alias("price_to_income_ratio"),
         F.try_divide(F.col("total_inventory").cast("double"),
                      F.nullif(F.col("sold_count"), F.lit(0))).alias("inventory_months"),
-        ts(as_of).alias("calculated_at"),
+        as_of.alias("calculated_at"),
         F.col("income").alias("income"),
     )
 

@@ -85,6 +85,33 @@ def neighborhood_ranking(df: DataFrame, as_of, city=None, limit: int = 10,
     return per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
 
 
+def price_forecast(df: DataFrame, as_of, history_weeks: int = 52, weeks: int = 12) -> DataFrame:
+    """Price per m² per city for the coming weeks, from the straight line through the past ones.
+
+    Only listings for sale with a positive price and size count.  Every week
+    with listings weighs the same; cities with fewer than three such weeks
+    are left out.  ``fit_rmse`` tells how far the past weeks lie from the line.
+    """
+    this_week = week_start(ts(as_of))
+    week = week_start("scraped_at")
+    weekly = (df.filter((F.col("listing_type") == "sale") & (F.col("price") > 0) & (F.col("size_m2") > 0)
+                        & (F.col("scraped_at") >= F.date_sub(this_week, 7 * history_weeks).cast("timestamp"))
+                        & (F.col("scraped_at") < this_week.cast("timestamp")))
+              .groupBy(F.lower(F.trim("city")).alias("city"), (F.datediff(week, this_week) / 7).alias("x"))
+              .agg(F.avg(_price() / F.col("size_m2")).alias("y")))
+    lines = weekly.groupBy("city").agg(
+        F.count("*").alias("weeks_used"), F.regr_slope("y", "x").alias("slope"),
+        F.regr_intercept("y", "x").alias("level"), F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy")).filter("weeks_used >= 3")
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))
+    squares = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))
+    return lines.withColumn("x", ahead).select(
+        "city", F.date_add(this_week, F.col("x") * 7).alias("week"),
+        F.round(F.col("level") + F.col("slope") * F.col("x"), 2).alias("forecast"),
+        F.round("slope", 2).alias("weekly_change"),
+        F.round(F.sqrt(squares / F.col("weeks_used")), 2).alias("fit_rmse"), "weeks_used")
+
+
 def price_changes(observations: DataFrame, key=("source", "source_id"),
                   bucket: str = "hour") -> DataFrame:
     """One event per observation whose price differs from the listing's previous observation.

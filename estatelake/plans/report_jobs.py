@@ -228,6 +228,43 @@ def market_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     return marts.market_metrics(_listings(spark, root), neighbourhoods, AS_OF).drop("income")
 
 
+def market_metrics_history_job(spark: SparkSession, root: str, first: str = "2024-12-02 00:00:00",
+                               last: str = AS_OF, table: str | None = None) -> DataFrame:
+    """Write one market-metrics snapshot per day and return those of this run.
+
+    Give the table's location to keep a history over many runs: a date that
+    runs again replaces its own snapshot and leaves the others.
+    """
+    records = read_odata(read_named(spark, root, "odata_payloads"))
+    history = marts.market_metrics_history(
+        _listings(spark, root), records.filter(F.col("dataset_key") == "sales_volumes"), first, last).drop("income")
+    path = table or os.path.join(work_dir(spark, "market-metrics"), "market_metrics")
+    (history.repartition("metric_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("metric_date").parquet(path))
+    return spark.read.parquet(path).select(history.columns).filter(
+        F.col("metric_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+
+
+def price_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return trends.price_forecast(_listings(spark, root), AS_OF)
+
+
+PRICE_FORECAST_SQL = """
+WITH w AS (
+  SELECT lower(trim(city)) AS city, CAST(date_trunc('week', timezone('UTC', scraped_at)) AS DATE) AS week,
+         avg(price::DOUBLE / size_m2) AS y
+  FROM listings WHERE listing_type = 'sale' AND price > 0 AND size_m2 > 0 GROUP BY ALL),
+h AS (SELECT city, y, date_diff('day', DATE '2024-12-30', week) / 7.0 AS x FROM w
+      WHERE week BETWEEN DATE '2024-01-01' AND DATE '2024-12-23'),
+f AS (SELECT city, regr_slope(y, x) AS b, regr_intercept(y, x) AS a, count(*) AS n FROM h
+      GROUP BY city HAVING count(*) >= 3),
+e AS (SELECT city, sqrt(avg((y - a - b * x) * (y - a - b * x))) AS rmse FROM h JOIN f USING (city) GROUP BY city)
+SELECT city, DATE '2024-12-30' + CAST(7 * k AS INTEGER) AS week, round(a + b * k, 2) AS forecast,
+       round(b, 2) AS weekly_change, round(rmse, 2) AS fit_rmse, n AS weeks_used
+FROM f JOIN e USING (city), range(12) r(k)
+"""
+
+
 def weekly_trends_job(spark: SparkSession, root: str) -> DataFrame:
     return trends.weekly_trends(_listings(spark, root))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.operators import staging, upsert
+from estatelake.operators import history, staging, upsert
 from estatelake.operators.quality import find_orphans
 from estatelake.plans import AS_OF
 from estatelake.schemas import LISTINGS_DDL, LISTINGS_SCHEMA
@@ -83,6 +83,27 @@ def current_state_job(spark: SparkSession, root: str) -> DataFrame:
     return upsert.current_state(read_named(spark, root, "observations"))
 
 
+def listing_snapshots_job(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Write the type 2 history of all listings; the ``state_dir`` of an earlier run continues its history."""
+    return history.update_history(read_named(spark, root, "observations"),
+                                  state_dir or work_dir(spark, "listing-snapshots"))
+
+
+LISTING_SNAPSHOTS_SQL = """
+WITH o AS (
+  SELECT *, {'a': url, 'b': address, 'c': postal_code, 'd': city, 'e': price, 'f': size_m2, 'g': rooms,
+             'h': property_type, 'i': listing_type} AS state
+  FROM observations
+  QUALIFY row_number() OVER (PARTITION BY source, source_id, scraped_at ORDER BY seq DESC) = 1),
+c AS (SELECT *, lag(state) OVER w AS before, row_number() OVER w AS k FROM o
+      WINDOW w AS (PARTITION BY source, source_id ORDER BY scraped_at))
+SELECT source, source_id, url, address, postal_code, city, price, size_m2, rooms, property_type, listing_type,
+       scraped_at AS valid_from,
+       lead(scraped_at) OVER (PARTITION BY source, source_id ORDER BY scraped_at) AS valid_to
+FROM c WHERE k = 1 OR state IS DISTINCT FROM before
+"""
+
+
 def load_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return upsert.load_stats(read_named(spark, root, "listings"),
                              read_named(spark, root, "observations"))
