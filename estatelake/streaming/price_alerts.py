@@ -1,15 +1,11 @@
 """Streaming price-change events with alerts.
 
 A late observation can fall between two observations already seen, which
-changes the events around it; so each micro-batch appends its rows to an
-observation log and recomputes the events of the listings it touched from
-their earliest new observation on, replacing those events in the next
-snapshot of the event table.  The log is partitioned by a hash bucket of the
-listing key; reading back the touched listings lists only the buckets the
-micro-batch touched (at most ``LOG_BUCKETS`` values), so partition pruning
-skips the rest.  Replays and re-run
-micro-batches are absorbed because the recomputation removes exact copies.
-The result always equals the batch form over everything seen so far.
+changes the events around it.  So micro-batches only append their rows to an
+observation log; at the end of a run the events are computed from the log and
+committed as one snapshot.  Replayed rows and micro-batches are exact copies,
+which count once, so the result always equals the batch form over everything
+seen so far.
 """
 
 from __future__ import annotations
@@ -23,10 +19,6 @@ from estatelake.operators.trends import price_changes
 from estatelake.sources import store
 from estatelake.streaming.observations import run_to_end
 
-EVENT_KEY = ["source", "property_id"]
-
-# Hash buckets of the observation log.
-LOG_BUCKETS = 32
 EVENT_COLUMNS = ["property_id", "source", "address", "old_price", "new_price", "change_percent",
                  "timestamp", "alert"]
 
@@ -37,59 +29,14 @@ def with_alert(events: DataFrame, alert_pct: float) -> DataFrame:
         .select(*EVENT_COLUMNS)
 
 
-def apply_micro_batch(spark: SparkSession, batch: DataFrame, state_dir: str, alert_pct: float) -> None:
-    """Log the batch and recompute the events of the touched listings from their first new row on.
-
-    Per touched listing only the rows scraped at or after its earliest new row
-    are read back, plus the one row just before them; events from that time
-    on are replaced, earlier events stay as they are.
-    """
-    log_path = os.path.join(state_dir, "observation_log")
-    events_root = os.path.join(state_dir, "events")
-    fresh = batch.filter(F.col("price").isNotNull() & (F.col("price") != 0)) \
-        .withColumn("_bucket", F.pmod(F.xxhash64("source", "source_id"), F.lit(LOG_BUCKETS)))
-    starts = fresh.groupBy("source", "source_id", "_bucket").agg(
-        F.min("scraped_at").alias("_from")).persist()
-    if starts.limit(1).count() == 0:
-        starts.unpersist()
-        return
-    fresh.repartition("_bucket").write.mode("append").partitionBy("_bucket").parquet(log_path)
-    buckets = [r["_bucket"] for r in starts.select("_bucket").distinct().collect()]
-    log = (spark.read.parquet(log_path).filter(F.col("_bucket").isin(buckets))
-           .join(starts, ["source", "source_id", "_bucket"], "inner"))
-    tail = log.filter(F.col("scraped_at") >= F.col("_from"))
-    before = (log.filter(F.col("scraped_at") < F.col("_from"))
-              .groupBy("source", "source_id", "_from")
-              .agg(F.max_by(F.struct(*[c for c in log.columns
-                                       if c not in ("source", "source_id", "_from")]),
-                            F.struct("scraped_at", "seq")).alias("r"))
-              .select("source", "source_id", "_from", "r.*"))
-    window_rows = tail.unionByName(before.select(*tail.columns))
-    recomputed = price_changes(window_rows.drop("_bucket", "_from")).join(
-        starts.drop("_bucket").withColumnRenamed("source_id", "property_id"), EVENT_KEY, "inner") \
-        .filter(F.col("timestamp") >= F.col("_from")).drop("_from")
-    recomputed = with_alert(recomputed, alert_pct)
-    current = store.current_snapshot(spark, events_root)
-    if current is None:
-        events = recomputed
-    else:
-        keys = starts.drop("_bucket").withColumnRenamed("source_id", "property_id")
-        old = spark.read.parquet(current).join(keys, EVENT_KEY, "left") \
-            .filter(F.col("_from").isNull() | (F.col("timestamp") < F.col("_from"))).drop("_from")
-        events = old.select(*EVENT_COLUMNS).unionByName(recomputed)
-    store.write_snapshot(events, events_root)
-    starts.unpersist()
-
-
 def price_change_alerts(spark: SparkSession, observations_stream: DataFrame, state_dir: str,
                         alert_pct: float = 5.0) -> DataFrame:
     """Run the event stream to the end of the available input; return the event table."""
-    writer = (observations_stream.writeStream
-              .foreachBatch(lambda df, epoch: apply_micro_batch(spark, df, state_dir, alert_pct))
-              .option("checkpointLocation", os.path.join(state_dir, "checkpoint")))
-    run_to_end(writer)
-    current = store.current_snapshot(spark, os.path.join(state_dir, "events"))
-    if current is None:
-        return with_alert(price_changes(spark.createDataFrame([], observations_stream.schema)),
-                          alert_pct)
-    return spark.read.parquet(current)
+    log, events = os.path.join(state_dir, "observation_log"), os.path.join(state_dir, "events")
+    rows = observations_stream.select("source", "source_id", "seq", "address", "price", "scraped_at")
+    if store.current_snapshot(spark, events) is None:
+        spark.createDataFrame([], rows.schema).write.mode("append").parquet(log)
+    run_to_end(rows.writeStream.foreachBatch(lambda df, epoch: df.write.mode("append").parquet(log))
+               .option("checkpointLocation", os.path.join(state_dir, "checkpoint")))
+    seen = spark.read.schema(rows.schema).parquet(log)
+    return spark.read.parquet(store.write_snapshot(with_alert(price_changes(seen), alert_pct), events))
