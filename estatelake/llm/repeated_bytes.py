@@ -10,6 +10,11 @@ own, and the transforms are merged by refining their interleaving one character
 of eight bytes per round.  Suffixes still together after as many rounds as a
 window has characters are repeated windows; suffixes are never sorted again
 across shards.
+
+A passage that many texts share gives each of them a piece of its own around the
+passage's borders, all with one minimiser.  Such large groups are refined by
+shuffles instead: blocks of neighbouring windows meet by the bytes their windows
+share, and only where those repeat and the rest differs do single windows meet.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estatelake.llm.hashing import BASE, BYTE_VALUES, SLICE_BYTES, prefix_sums, slice_hashes
+from estatelake.llm.hashing import BASE, BYTE_VALUES, SLICE_BYTES, prefix_sums, slice_hashes, slices
 from estatelake.session import ship_package, work_dir
 from estatelake.sources.tables import table_path
 
@@ -35,9 +40,12 @@ REPEATED_BYTES = 200
 MINIMISER_BYTES = 64
 
 # Bytes of pieces transformed on their own, and merged at once.  A merge holds
-# whole groups of one minimiser, so a larger group makes a larger merge.
+# whole groups of one minimiser; groups that may be larger are not merged.
 SHARD_BYTES, MERGE_BYTES = 1 << 16, 1 << 18
 
+# Neighbouring windows that first meet others together, in large groups.
+BLOCK_WINDOWS = 12
+
 RANGES = "array<struct<start:int,end:int>>"
 
 
@@ -143,6 +151,31 @@ def repeated_windows(pieces: list[bytes], copies: list[int], width: int) -> list
     return np.split(start[order], np.searchsorted(piece[order], np.arange(1, len(pieces))))
 
 
+def window_blocks(pieces: list[bytes], minimisers: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Blocks of neighbouring windows, cut at fixed distances from the minimiser of each piece.
+
+    Returns per block its piece, its first window start and a hash of the bytes
+    that all windows of a full block share; then the hashes of all windows, and
+    where each block begins among them.  Equal windows lie in blocks that share the same bytes.
+    """
+    sizes = np.array([len(p) for p in pieces])
+    begin = np.cumsum(sizes) - sizes
+    sums = prefix_sums(BYTE_VALUES[np.frombuffer(b"".join(pieces), np.uint8)], BASE)
+    at = np.arange(len(sums) - MINIMISER_BYTES)
+    owner = np.repeat(np.arange(len(pieces)), sizes)[:len(at)]
+    hit = np.flatnonzero(slice_hashes(sums, at, at + MINIMISER_BYTES, BASE) == minimisers[owner])
+    minimiser = hit[np.unique(owner[hit], return_index=True)[1]]
+    windows = sizes - width + 1
+    piece = np.repeat(np.arange(len(pieces)), windows)
+    start = np.arange(len(piece)) + (begin - np.cumsum(windows) + windows)[piece]
+    block = (minimiser[piece] - start) // BLOCK_WINDOWS
+    first = np.flatnonzero(np.concatenate([[True], (piece[1:] != piece[:-1]) | (block[1:] != block[:-1])]))
+    shared = minimiser[piece[first]] - block[first] * BLOCK_WINDOWS
+    return (piece[first], start[first] - begin[piece[first]],
+            slice_hashes(sums, shared, shared + width - BLOCK_WINDOWS + 1, BASE),
+            slice_hashes(sums, start, start + width, BASE), first)
+
+
 def covered_ranges(starts: np.ndarray, width: int) -> list[dict]:
     """Maximal byte ranges covered by windows at sorted starts."""
     if not len(starts):
@@ -209,7 +242,12 @@ def repeated_ranges(docs: DataFrame, width: int = REPEATED_BYTES) -> DataFrame:
 
     pieces = stored(texts.join(near, "doc_id").mapInArrow(
         cut, "h long, doc_id long, first int, piece binary, digest binary"), "pieces")
-    distinct = pieces.groupBy("h", "digest").agg(F.first("piece").alias("piece"), F.count("*").alias("n"))
+    # Pieces are shorter than two windows, so all other groups fit into a merge.
+    large = stored(pieces.groupBy("h").count().filter(F.col("count") > MERGE_BYTES // (2 * width)).select("h"), "large")
+
+    def distinct(kind: str) -> DataFrame:
+        return (pieces.join(large, "h", kind).groupBy("h", "digest")
+                .agg(F.first("piece").alias("piece"), F.count("*").alias("n")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def results(rows: list[dict], ranges: list[list[dict]]) -> pa.RecordBatch:
@@ -240,8 +278,41 @@ def repeated_ranges(docs: DataFrame, width: int = REPEATED_BYTES) -> DataFrame:
 
     # A given number of tasks: comparing takes far longer than its bytes suggest.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    compared = stored(distinct.repartition(tasks, "h").sortWithinPartitions("h").mapInArrow(
-        compare, f"h long, digest binary, ranges {RANGES}").filter(F.size("ranges") > 0), "compared")
+    merged_groups = distinct("left_anti").repartition(tasks, "h").sortWithinPartitions("h").mapInArrow(
+        compare, f"h long, digest binary, ranges {RANGES}").filter(F.size("ranges") > 0)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("piece").to_pylist()
+            for low, high in slices(texts):
+                rows = batch.slice(low, high - low)
+                piece, first, shared, windows, begin = window_blocks(
+                    texts[low:high], rows.column("h").to_numpy().view(np.uint64), width)
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(c).take(pa.array(piece)) for c in ("h", "digest", "n")),
+                     pa.array(first.astype(np.int32)), pa.array(shared.view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(np.append(begin, len(windows)).astype(np.int32)),
+                                              pa.array(windows.view(np.int64)))],
+                    names=["h", "digest", "n", "first", "shared", "windows"])
+
+    refined = stored(distinct("left_semi").mapInArrow(
+        blocks, "h long, digest binary, n long, first int, shared long, windows array<long>")
+        .withColumn("content", F.xxhash64("windows")), "blocks")
+    # Equal blocks repeat as a whole.  Of each kind, one meets those that only share some bytes, window by window.
+    key = ["h", "shared", "content"]
+    kinds = stored(refined.groupBy(key).agg(F.sum("n").alias("n"), *[
+        F.first(c).alias(c) for c in ("digest", "first", "windows")]), "kinds")
+    mixed = kinds.groupBy("h", "shared").count().filter("count > 1").select("h", "shared")
+    single = kinds.join(mixed, ["h", "shared"], "left_semi").select(
+        "h", "digest", "n", "first", F.posexplode("windows").alias("k", "window"))
+    again = single.groupBy("h", "window").agg(F.sum("n").alias("total")).filter("total > 1").select("h", "window")
+    whole = refined.join(kinds.filter("n > 1").select(key), key, "left_semi").select(
+        "h", "digest", F.col("first").alias("start"), F.size("windows").alias("count"))
+    alone = single.filter("n = 1").join(again, ["h", "window"], "left_semi").select(
+        "h", "digest", (F.col("first") + F.col("k")).alias("start"), F.lit(1).alias("count"))
+    refined_groups = whole.unionByName(alone).groupBy("h", "digest").agg(F.collect_list(F.struct(
+        "start", (F.col("start") + F.col("count") + (width - 1)).alias("end"))).cast(RANGES).alias("ranges"))
+    compared = stored(merged_groups.unionByName(refined_groups), "compared")
     found = (pieces.select("h", "digest", "doc_id", "first").join(compared, ["h", "digest"])
              .select("doc_id", F.explode("ranges").alias("r"), "first")
              .groupBy("doc_id").agg(F.collect_list(F.struct(

@@ -52,7 +52,7 @@ def test_every_pair_of_positions_has_a_common_anchor():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
 
 
-def test_repeated_bytes_match_brute_force(docs, texts):
+def assert_repeated_bytes_removed(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     count: dict[bytes, int] = {}
     for t in data.values():
@@ -66,6 +66,25 @@ def test_repeated_bytes_match_brute_force(docs, texts):
         assert spans == sum(j - 1 not in lost for j in lost), i
 
 
+def test_repeated_bytes_match_brute_force(docs, texts):
+    assert_repeated_bytes_removed(docs, texts)
+
+
+def test_no_merge_grows_with_the_texts_that_share_a_passage(spark, monkeypatch):
+    # Made-up texts: own words around one passage; every tenth also shares some words after it.
+    shared = prose(99, 32)
+    texts = {i: f"{prose(2 * i + 1000, 16)} {shared} {prose(i // 10 if i % 10 < 2 else 2 * i + 1001, 16)}"
+             for i in range(2500)}
+    merge, most = repeated_bytes.repeated_windows, 2 * repeated_bytes.MERGE_BYTES
+
+    def bounded(pieces, copies, width):
+        assert sum(map(len, pieces)) <= most
+        return merge(pieces, copies, width)
+
+    monkeypatch.setattr(repeated_bytes, "repeated_windows", bounded)
+    assert_repeated_bytes_removed(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), texts)
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicate_groups_match_brute_force(docs, texts, size):
     def shingles(t):
