@@ -1,6 +1,6 @@
 """Toxicity scores that see through disguised spelling.
 
-Disguised words ("1d10t", "i d i o t", "stuuupid") are read as a noisy form of
+Disguised words ("1d10t", "i d i o t", "stuupid", "@$$") are read as a noisy form of
 ordinary ones.  A disguised word becomes a lattice of the characters it may
 stand for, and the most likely path under a character language model of the
 whole corpus is its restored form (Viterbi decoding).  A linear model over the
@@ -58,7 +58,8 @@ REPEAT_COST, BORDER_COST = -1.0, -1.0
 MEMO_WORDS = 400_000
 
 TRAILING_MARKS = re.compile(r"[%$&*#!]{3,}$")
-TRIPLE = re.compile(r"(.)\1\1")
+DOUBLE, TRIPLE = re.compile(r"(.)\1"), re.compile(r"(.)\1\1")
+NUMBER = re.compile(r"[$+]?\d[\d./-]*[$+]?")
 SPACED = re.compile(r"(?<!\S)[\w@$!|*](?:[ \t]+[\w@$!|*]){2,}(?!\S)")
 
 
@@ -127,7 +128,7 @@ class Restorer:
     """Restores disguised words with the character language model."""
 
     def __init__(self, log_p: np.ndarray):
-        self.log_p = log_p
+        self.log_p = memoryview(log_p)  # gives plain numbers, faster than an array does
 
     def decode(self, lattice: list[list[tuple[str, float]]]) -> str:
         """Most likely path; each step offers strings (blank: word border) with their costs."""
@@ -140,15 +141,18 @@ class Restorer:
                     s, at = score + cost, state
                     for c in option:
                         code = at * SYMBOLS + (0 if c == " " else ord(c) - 96)
-                        s += float(self.log_p[code])
+                        s += self.log_p[code]
                         at = code % context
                     if at not in reached or s > reached[at][0]:
                         reached[at] = (s, text + option)
             paths = reached
         return max(paths.values())[1].strip()
 
-    def lattice(self, word: str) -> list[list[tuple[str, float]]]:
-        """What each character, or run of one character, of a disguised word may stand for."""
+    def lattice(self, word: str, doubled: bool = False) -> list[list[tuple[str, float]]]:
+        """What each character, or run of one character, of a disguised word may stand for.
+
+        With ``doubled``, a character written twice always stands for two letters.
+        """
         steps = []
         for run in re.finditer(r"(.)\1*", word, re.S):
             c, n = run[1], len(run[0])
@@ -156,17 +160,31 @@ class Restorer:
             if not letters:
                 continue  # separators and other marks inside a word are dropped
             once = [(x, REPEAT_COST if n > 1 else 0.0) for x in letters]
-            steps.append(once + [(x + x, 0.0 if n == 2 else REPEAT_COST) for x in letters] if n > 1 else once)
+            twice = [(x + x, 0.0 if n == 2 else REPEAT_COST) for x in letters]
+            steps.append(once if n == 1 else twice if n == 2 and doubled else once + twice)
         return steps
 
-    def word(self, token: str) -> str:
-        """Plain form of one token; empty if it has no letters."""
-        token = TRAILING_MARKS.sub("", token.lower()).strip(".,;:?!\"'()[]{}<>-_~&%#*")
-        if token.isalpha() and not TRIPLE.search(token):
+    def word(self, token: str, doubled: bool = False) -> str:
+        """Plain form of one token; empty if it neither has letters nor hides some behind signs."""
+        marks = ".,;:?!\"'()[]{}<>-_~&%#*"
+        whole = token.lower()
+        token = TRAILING_MARKS.sub("", whole).strip(marks)
+        if token.isalpha() and not (TRIPLE if doubled else DOUBLE).search(token):
             return folded_word(token)
         if not any(c.isalpha() for c in token):
-            return ""
-        return self.decode(self.lattice(token))
+            token = whole.strip(marks)
+            signs = set(token).difference(SEPARATORS)
+            if len(signs) < 2 or not signs <= STANDS_FOR.keys() or NUMBER.fullmatch(token):
+                return ""
+        return self.decode(self.lattice(token, doubled))
+
+    def words(self, token: str) -> set[str]:
+        """The likeliest plain form of one token, and the one that keeps its double letters.
+
+        Double letters may disguise a word or belong to it, so both forms count.
+        """
+        found = {self.word(token)}
+        return found | {self.word(token, doubled=True)} if DOUBLE.search(token.lower()) else found
 
     def spaced(self, letters: str) -> list[str]:
         """Words hidden in letters with blanks between them."""
@@ -210,7 +228,7 @@ class RestoredWords:
             self.memo.clear()
         memo, tokens = self.memo, set(text.split())
         for token in tokens.difference(memo):
-            memo[token] = self.stems(self.restorer.word(token))
+            memo[token] = tuple({stem for word in self.restorer.words(token) for stem in self.stems(word)})
         counts = Counter(stem for token in tokens for stem in memo[token])
         if has_spaced_letters(text):
             for run in SPACED.finditer(text):

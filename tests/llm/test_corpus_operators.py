@@ -208,6 +208,9 @@ def test_disguised_words_are_restored():
     restorer = toxicity.Restorer(toxicity.log_probabilities(*np.unique(codes, return_counts=True)))
     assert [restorer.word(w) for w in ["g0bl1n", "goooblin", "g.o.b.l.i.n", "Goblin,", "123"]] == ["goblin"] * 4 + [""]
     assert restorer.spaced("g o b l i n") == ["goblin"]
+    assert restorer.words("Gobblin") == {"goblin", "gobblin"} and restorer.word("ggoblin") == "goblin"
+    assert restorer.word("$@+") == "sat" and restorer.words("$@++") == {"sat", "satt"}
+    assert [restorer.word(w) for w in ["$100", "3.50$", "***", "50%", "|--|"]] == [""] * 5
 
 
 @pytest.mark.parametrize("label", ["quality", "toxic"])
