@@ -15,13 +15,16 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import chain, repeat
+from itertools import chain, islice
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from estatelake.llm.hashing import SLICE_BYTES, U64, Words, mix, window_hashes
 from estatelake.llm.texts import pieces
 from estatelake.session import ship_package, work_dir
 from estatelake.sources.tables import table_path
@@ -63,19 +66,18 @@ def phrases(words: list[bytes], known: int, size: int) -> Iterator[bytes]:
     return map(b" ".join, zip(*(new[i:] for i in range(size))))
 
 
-def counted(docs: DataFrame, of_sentence: Callable[[bytes, int, list[bytes]], Iterator[bytes]],
-            overlap: int) -> DataFrame:
-    """Occurrences of the phrases that ``of_sentence`` (language, known words, words) names: lang, phrase, n."""
+def summed(docs: DataFrame, count: Callable[[str, Iterator[bytes]], Iterator[bytes]]) -> DataFrame:
+    """Occurrences of what ``count`` finds in the texts of a language: lang, phrase, n."""
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = {}
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                texts = batch.column("text").cast(pa.large_binary())
-                for lang, text in zip(batch.column("lang").to_pylist(), texts):
-                    of_lang, prefix = counts.setdefault(lang, Counter()), lang.encode()
-                    for known, words in sentences(text.as_py() or b"", overlap):
-                        of_lang.update(of_sentence(prefix, known, words))
+        for batch in batches:
+            texts = batch.column("text").cast(pa.large_binary())
+            for lang in pc.unique(batch.column("lang")).to_pylist():
+                own = texts.filter(pc.equal(batch.column("lang"), lang))
+                found = count(lang, (t.as_py() for t in own if t.is_valid))
+                while some := list(islice(found, HELD_PHRASES)):
+                    counts.setdefault(lang, Counter()).update(some)
                     if sum(map(len, counts.values())) > HELD_PHRASES:
                         yield from rows(counts)
                         counts = {}
@@ -92,33 +94,73 @@ def counted(docs: DataFrame, of_sentence: Callable[[bytes, int, list[bytes]], It
 
 
 def words_and_pairs(docs: DataFrame) -> DataFrame:
-    """Occurrences of words and pairs; the empty phrase has the number of words."""
-    return counted(docs, lambda lang, known, words: chain(
-        words[known:], phrases(words, known, 2), repeat(b"", len(words) - known)), 1)
+    """Occurrences of single words and pairs."""
+
+    def count(lang: str, texts: Iterator[bytes]) -> Iterator[bytes]:
+        return chain.from_iterable(chain(words[known:], phrases(words, known, 2))
+                                   for text in texts for known, words in sentences(text, 1))
+
+    return summed(docs, count)
+
+
+def pair_slots(words: Words, lang: str) -> np.ndarray:
+    """Bit of the frontier for each word and its successor."""
+    return (mix(window_hashes(words.hashes, 2) ^ U64(crc32(lang.encode()))) % U64(FRONTIER_BITS)).astype(np.int64)
 
 
 def extensions(docs: DataFrame, growing: bytes, contenders: bytes) -> DataFrame:
     """Phrases of three words that start with a growing pair or end with a contender."""
     shared = docs.sparkSession.sparkContext.broadcast((growing, contenders))
 
-    def of_sentence(lang: bytes, known: int, words: list[bytes]) -> Iterator[bytes]:
-        open_to_right, in_contest = shared.value
-        start = crc32(lang + b"\n")
-        new = words[max(0, known - 2):]
-        slots = [crc32(pair, start) % FRONTIER_BITS for pair in phrases(new, 0, 2)]
-        for i in range(len(slots) - 1):
-            a, b = slots[i], slots[i + 1]
-            if open_to_right[a >> 3] >> (a & 7) & 1 or in_contest[b >> 3] >> (b & 7) & 1:
-                yield b" ".join(new[i:i + 3])
-
-    return counted(docs, of_sentence, 2)
+    def is_in(frontier: bytes, slots: np.ndarray) -> np.ndarray:
+        return (np.frombuffer(frontier, np.uint8)[slots >> 3] >> (slots & 7) & 1).astype(bool)
+
+    def parts(texts: Iterator[bytes]) -> Iterator[bytes]:
+        for text in texts:
+            rest = b""
+            for part in pieces(text.translate(PIECES), SLICE_BYTES):
+                part = rest + part
+                yield part
+                # The last two words can begin a phrase that ends in the next part.
+                rest = b" ".join(part[part.rfind(b"\n") + 1:].rsplit(None, 2)[-2:])
+
+    def in_slices(found: Iterator[bytes]) -> Iterator[list[bytes]]:
+        held, size = [], 0
+        for part in found:
+            held.append(part)
+            size += len(part)
+            if size >= SLICE_BYTES:
+                yield held
+                held, size = [], 0
+        yield held
+
+    def count(lang: str, texts: Iterator[bytes]) -> Iterator[bytes]:
+        for held in in_slices(parts(texts)):
+            words = Words(held)
+            if len(words.starts) < 3:
+                continue
+            slots = pair_slots(words, lang)
+            piece = np.cumsum(np.frombuffer(words.data, np.uint8) == 10)[words.starts]
+            at = np.flatnonzero((is_in(shared.value[0], slots[:-1]) | is_in(shared.value[1], slots[1:]))
+                                & (piece[:-2] == piece[2:]))
+            for start, end in zip(words.starts[at].tolist(), words.ends[at + 2].tolist()):
+                yield b" ".join(words.data[start:end].split())
+
+    return summed(docs, count)
 
 
 def bitmap(pairs: DataFrame) -> bytes:
-    """Bitmap of the hashed pairs (lang, phrase), as ``extensions`` reads it."""
-    slot = F.crc32(F.concat("lang", F.lit("\n"), "phrase").cast("binary")) % FRONTIER_BITS + 1
-    buckets = pairs.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
+    """Bitmap of the pairs (lang, phrase), as ``extensions`` reads it."""
+
+    def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in pc.unique(batch.column("lang")).to_pylist():
+                own = batch.column("phrase").filter(pc.equal(batch.column("lang"), lang)).cast(pa.binary()).to_pylist()
+                yield pa.RecordBatch.from_arrays([pa.array(pair_slots(Words(own), lang)[::2] + 1)], names=["slot"])
+
+    buckets = (pairs.select("lang", "phrase").mapInArrow(process, "slot long")
+               .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
     found = {r.bucket: bytes(r.bits) for r in buckets}
     return b"".join(found.get(i + 1, bytes(BUCKET_BITS // 8)) for i in range(FRONTIER_BITS // BUCKET_BITS))
 
@@ -172,8 +214,9 @@ def collocations(docs: DataFrame, limit: int = 1000, least_count: int = 5, cover
 
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     is_pair = F.contains("phrase", F.lit(" "))
-    counts = stored(words_and_pairs(texts).filter((F.col("n") >= least_count) | (F.col("phrase") == "")), "counts")
-    totals = counts.filter("phrase = ''").select("lang", "n")
+    counts = stored(words_and_pairs(texts).filter(~is_pair | (F.col("n") >= least_count)), "counts")
+    totals = counts.filter(~is_pair).groupBy("lang").agg(F.sum("n").alias("n"))
+    counts = counts.filter(F.col("n") >= least_count)
     words = counts.filter(~is_pair)
     pairs = (counts.filter(is_pair).withColumnRenamed("n", "a")
              .withColumns({"first": F.split_part("phrase", F.lit(" "), F.lit(1)),
