@@ -18,25 +18,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from estatelake.llm.hashing import (BASE, BYTE_VALUES, SEQUENCE_BASE, U64, Words, prefix_sums,
                                     slice_hashes, slices)
 from estatelake.session import ship_package
-from estatelake.sources.tables import table_path
 
 # A phrase ends after one word in this many, on average.
 PHRASE_WORDS = 4
 
-# Neighbouring documents are compared in blocks of about this many; the number
-# of blocks has a fixed bound because a table of their borders is broadcast.
-BLOCK_DOCUMENTS = 512
-MAX_BLOCKS = 65_536
-
-RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-          "edited_fingerprint string, near_edited double, near_next double")
-
 
 class Tree:
     """Fingerprint of one text: printed form and its sorted phrase hashes."""
@@ -138,82 +129,29 @@ def differing_paragraphs(a: str, b: str) -> list[int]:
     return found
 
 
-def edited_text(text: str, following: str) -> str:
-    """The text with its last third replaced by the beginning of the following one."""
-    third = len(text) // 3
-    return text[:len(text) - third] + following[:third]
-
+def fingerprint_versions(docs: DataFrame, versions: list[str]) -> DataFrame:
+    """Fingerprint every text and other versions of it, and compare them.
 
-def with_following(docs: DataFrame) -> DataFrame:
-    """Deal documents into blocks, each followed by the document after its last one.
-
-    Order is by descending ``doc_id``; after the last comes the first.  The
-    result is partitioned by ``block`` and sorted; rows with ``ahead`` only
-    serve as followers.  Every text is shuffled once.
-    """
-    key = F.coalesce(F.col("doc_id"), F.lit(-(1 << 62)))
-    ranges = docs.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    n, low, high = ranges[0], ranges[1] or 0, ranges[2] or 0
-    blocks = min(max(n // BLOCK_DOCUMENTS, 1), MAX_BLOCKS)
-    width = (high - low) // blocks + 1
-    rows = docs.select("doc_id", "text", key.alias("_key")).withColumn(
-        "block", F.when(F.col("doc_id").isNull(), -1)
-        .otherwise(F.floor((F.col("doc_id") - low) / width)).cast("int"))
-    order = Window.orderBy("block")
-    heads = rows.groupBy("block").agg(F.max("_key").alias("_key"))
-    heads = heads.select("_key", F.coalesce(F.lead("block").over(order),
-                                            F.min("block").over(Window.partitionBy())).alias("_to"))
-    places = F.array(F.struct("block", F.lit(False).alias("ahead")),
-                     F.struct(F.col("_to").alias("block"), F.lit(True).alias("ahead")))
-    return (rows.join(F.broadcast(heads), "_key", "left")
-            .withColumn("_place", F.explode(F.filter(places, lambda p: p["block"].isNotNull())))
-            .select("doc_id", "text", "_key", "_place.block", "_place.ahead")
-            .repartition("block").sortWithinPartitions("block", "ahead", F.desc("_key"), "text"))
-
-
-def fingerprint_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprint every document and its edited text, and compare neighbours.
-
-    Takes ``doc_id`` and ``text`` (null counts as empty).  Documents without an
-    id come last in the order; rows that repeat an id follow each other in the
-    order of their texts.  An empty table gives an empty result.
+    For each column named in ``versions`` the result has its fingerprint
+    (``<name>_fingerprint``) and how much of the text it keeps (``near_<name>``,
+    0 to 1, 1 for equal texts).  The text columns themselves are left out, other
+    columns pass through.  Null counts as an empty text.
     """
     ship_package(docs.sparkSession)
-
-    def results(rows: list[tuple], following: list[tuple]) -> pa.RecordBatch:
-        texts = [r[1] for r in rows]
-        edited = [edited_text(t, f[1]) for t, f in zip(texts, following)]
-        raw = [t.encode("utf-8", "replace") for t in edited]
-        own = trees([t.encode("utf-8", "replace") for t in [*texts, following[-1][1]]])
-        changed = trees(raw)
-        # All but the last follower are rows of this list themselves.
-        after = [own[i + 1] if i + 1 < len(rows) and following[i] is rows[i + 1]
-                 else own[-1] if i + 1 == len(rows)
-                 else trees([following[i][1].encode("utf-8", "replace")])[0] for i in range(len(rows))]
-        columns = [pa.array([r[0] for r in rows], pa.int64()), pa.array([len(t) for t in texts], pa.int64()),
-                   pa.array([hashlib.sha256(t).hexdigest() for t in raw]),
-                   pa.array([t.text for t in own[:len(rows)]]), pa.array([t.text for t in changed]),
-                   pa.array([likeness(a, b) for a, b in zip(own, changed)], pa.float64()),
-                   pa.array([likeness(a, b) for a, b in zip(own, after)], pa.float64())]
-        return pa.RecordBatch.from_arrays(columns, names=[c.split(" ")[0] for c in RESULT.split(", ")])
+    kept = docs.drop("text", *versions).schema.fields
+    names = [f.name for f in kept]
+    added = ["fingerprint"] + [f"{v}_fingerprint" for v in versions] + [f"near_{v}" for v in versions]
+    fields = [T.StructField(n, T.DoubleType() if n.startswith("near_") else T.StringType()) for n in added]
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, rows, following = None, [], []
         for whole in batches:
             for at in range(0, whole.num_rows, 128):
-                for r in whole.slice(at, 128).to_pylist():
-                    row = (r["doc_id"], r["text"] or "", r["block"])
-                    if waiting is not None and waiting[2] == row[2]:
-                        rows.append(waiting)
-                        following.append(row)
-                    waiting = None if r["ahead"] else row
-                if rows:
-                    yield results(rows, following)
-                    rows, following = [], []
-
-    return with_following(docs).drop("_key").mapInArrow(process, RESULT)
-
-
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all documents and of their edited texts."""
-    return fingerprint_edits(spark.read.parquet(table_path(root, "documents")))
+                batch = whole.slice(at, 128)
+                own, *others = ([*trees([t or b"" for t in batch.column(c).cast(pa.large_binary()).to_pylist()])]
+                                for c in ["text", *versions])
+                columns = [pa.array([t.text for t in own])] + [pa.array([t.text for t in o]) for o in others]
+                columns += [pa.array([likeness(a, b) for a, b in zip(own, o)], pa.float64()) for o in others]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *columns],
+                                                 names=names + added)
+
+    return docs.mapInArrow(process, T.StructType(kept + fields))

@@ -113,14 +113,14 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Shingle sets of documents: id, n, items (32 bits each), odd sketch and band keys."""
+    """Shingle sets of documents: id, n, items (64-bit hashes), odd sketch and band keys."""
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for s in shingle_sets(batch.column("text").cast(pa.binary()).to_pylist(), size):
                 samples = min_hashes(s)
-                rows.append((len(s), np.unique((s >> U64(32)).astype(np.uint32)).tobytes(),
+                rows.append((len(s), s.tobytes(),
                              odd_sketch(samples).tobytes(), band_keys(samples).tobytes()))
             n, items, sketch, bands = zip(*rows)
             yield pa.RecordBatch.from_arrays(
@@ -131,7 +131,7 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(process, "id long, n long, items binary, sketch binary, bands binary")
 
 
-def confirmed_links(members: DataFrame, candidates: DataFrame, sets: DataFrame, percent: int,
+def confirmed_links(members: DataFrame, candidates: DataFrame, sets: DataFrame, percent: int, out: str,
                     groups_are_buckets: bool = False) -> DataFrame:
     """Links between the members and the candidates of each group (both: grp, id, label).
 
@@ -141,10 +141,13 @@ def confirmed_links(members: DataFrame, candidates: DataFrame, sets: DataFrame,
     opposite block, not once per pair.  Of several links between a candidate
     and one block, one is returned for each label, which is all that
     components need.  If the groups are buckets, two documents are compared
-    only in the first of the buckets they share.
+    only in the first of the buckets they share.  The sizes of the groups are
+    written to ``out`` first, so that Spark can split the join on a large group.
     """
-    sizes = (members.groupBy("grp").agg((F.ceil(F.count("*") / BLOCK)).cast("int").alias("rows"))
-             .join(candidates.groupBy("grp").agg((F.ceil(F.count("*") / BLOCK)).cast("int").alias("cols")), "grp"))
+    (members.groupBy("grp").agg((F.ceil(F.count("*") / BLOCK)).cast("int").alias("rows"))
+             .join(candidates.groupBy("grp").agg((F.ceil(F.count("*") / BLOCK)).cast("int").alias("cols")), "grp")
+     .write.parquet(out))
+    sizes = members.sparkSession.read.parquet(out)
 
     def cells(side: DataFrame, own: str, other: str, is_member: bool) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own)
@@ -162,7 +165,7 @@ def confirmed_links(members: DataFrame, candidates: DataFrame, sets: DataFrame,
             for r in batch.to_pylist():
                 if (r["grp"], r["rows"], r["cols"]) != cell:
                     cell, known, matrix = (r["grp"], r["rows"], r["cols"]), [], None
-                own = (r["id"], r["n"], np.frombuffer(r["items"], np.uint32), np.frombuffer(r["sketch"], U64),
+                own = (r["id"], r["n"], np.frombuffer(r["items"], U64), np.frombuffer(r["sketch"], U64),
                        r["label"], np.frombuffer(r["bands"], np.int64))
                 if r["member"]:
                     known.append(own)
@@ -171,10 +174,9 @@ def confirmed_links(members: DataFrame, candidates: DataFrame, sets: DataFrame,
                     continue
                 if matrix is None:
                     matrix = np.stack([k[3] for k in known])
-                    ids, labels = np.array([k[0] for k in known]), np.array([k[4] for k in known])
+                    labels = np.array([k[4] for k in known])
                     bands = np.stack([k[5] for k in known])
-                # Each pair is compared once, from its larger id.
-                open_to = (ids < own[0]) & (labels != own[4])
+                open_to = labels != own[4]
                 if groups_are_buckets:
                     open_to &= own[5][(bands == own[5]).argmax(axis=1)] == r["grp"]
                 if not open_to.any():
@@ -241,16 +243,20 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
                .groupBy("id").agg(F.max_by("pivot", F.struct("count", -F.col("pivot"))).alias("grp")))
     closest = stored(closest.select("grp", "id", F.col("id").alias("label")), "closest")
     heads = closest.select("grp").distinct().select("grp", F.col("grp").alias("id"), F.col("grp").alias("label"))
-    links = stored(confirmed_links(heads, closest, sets, percent), "links")
+    links = stored(confirmed_links(heads, closest, sets, percent, f"{out}/sizes"), "links")
 
-    # Buckets that still hold several components are compared in full.
+    # In buckets that still hold several components, the documents outside the
+    # largest one are compared with all; those inside it are connected already.
     labels = connected_components(links)
     labelled = stored(shared.join(labels, "id", "left").select(
         F.col("key").alias("grp"), "id", F.coalesce("component", "id").alias("label")), "labels")
-    mixed = stored(labelled.groupBy("grp").agg(F.min("label").alias("a"), F.max("label").alias("b"))
-                   .filter("a < b").select("grp"), "mixed")
+    mixed = stored(labelled.groupBy("grp", "label").count().groupBy("grp")
+                   .agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count("*").alias("labels"))
+                   .filter("labels > 1").select("grp", "largest"), "mixed")
     rest = stored(labelled.join(mixed, "grp"), "rest")
-    more = stored(confirmed_links(rest, rest, sets, percent, groups_are_buckets=True), "more-links")
+    outside = rest.filter("label <> largest").select("grp", "id", "label")
+    more = stored(confirmed_links(outside, rest.select("grp", "id", "label"), sets, percent, f"{out}/mixed-sizes",
+                                  groups_are_buckets=True), "more-links")
 
     groups = connected_components(links.union(more).union(copies))
     return (signed.groupBy("doc_id").agg(F.max("n").alias("n_shingles"))

@@ -9,6 +9,7 @@ best while none is exceeded.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -36,34 +37,33 @@ PLACED_SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long"
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-def byte_level_encoding(rank_file: str):
+def byte_level_encoding(rank_file: str, special_tokens: dict[str, int]):
     """Tokeniser of a vocabulary given as lines of base64 bytes and rank."""
     import tiktoken
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, rank_file.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens)
 
 
 def document_pieces(docs: DataFrame, rank_file: str, max_tokens: int = SEQUENCE_TOKENS,
-                    end_id: int = END_OF_DOCUMENT) -> DataFrame:
+                    end_id: int = END_OF_DOCUMENT, special_tokens: dict[str, int] | None = None) -> DataFrame:
     """Tokenise ``doc_id``, ``text`` and cut what is longer than a sequence.
 
     Every document is its ids followed by ``end_id`` (a null or empty text is
     that id alone).  A longer document is cut into pieces of ``max_tokens``
     from its end, so only its first piece can be shorter.  ``rank_file`` is the
-    content of a vocabulary file; strings that look like special tokens are
-    ordinary text.
+    content of a vocabulary file; a text's ``special_tokens`` get the ids given.
     """
     ship_package(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(rank_file)
+    model = docs.sparkSession.sparkContext.broadcast((rank_file, special_tokens or {}))
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(model.value)
+        encoding = byte_level_encoding(*model.value)
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
                 rows = []
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                    ids = np.array(encoding.encode_ordinary(text or "") + [end_id], dtype="<u4").tobytes()
+                    ids = np.array(encoding.encode(text or "", allowed_special="all") + [end_id], dtype="<u4").tobytes()
                     total = len(ids) // 4
                     cuts = [0, *range(total % max_tokens or max_tokens, total + 1, max_tokens)]
                     rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
@@ -147,8 +147,14 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS, max_docume
             .groupBy("_group").applyInPandas(place, PLACED_SCHEMA))
 
 
+def special_tokens_of(tokenizer_path: str) -> dict[str, int]:
+    """Special tokens of a tokeniser file in JSON, with their ids."""
+    with open(tokenizer_path, encoding="utf-8") as f:
+        return {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+
+
 def pack_documents(docs: DataFrame, vocabulary_path: str, max_tokens: int = SEQUENCE_TOKENS,
-                   **capacities) -> DataFrame:
+                   special_tokens: dict[str, int] | None = None, **capacities) -> DataFrame:
     """Tokenise, cut and pack documents; one row per piece with its place.
 
     Documents without an id are packed too (their ``doc_id`` is null), and
@@ -157,13 +163,18 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, max_tokens: int = SEQU
     """
     spark = docs.sparkSession
     with open(vocabulary_path, encoding="utf-8") as f:
-        pieces = document_pieces(docs, f.read(), max_tokens)
+        pieces = document_pieces(docs, f.read(), max_tokens, special_tokens=special_tokens)
     out = work_dir(spark, "pieces")
     pieces.write.parquet(out)
     return pack_pieces(spark.read.parquet(out), max_tokens, **capacities)
 
 
+def pack_with_vocabulary(docs: DataFrame, folder: str, name: str = "byte_bpe_50k") -> DataFrame:
+    """Pack documents with the vocabulary ``name`` of a folder of tokenisers, special tokens included."""
+    path = os.path.join(folder, name)
+    return pack_documents(docs, f"{path}.tiktoken", special_tokens=special_tokens_of(f"{path}.json"))
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens of the 50k byte-level vocabulary."""
-    docs = spark.read.parquet(table_path(root, "documents"))
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_with_vocabulary(spark.read.parquet(table_path(root, "documents")), os.environ["TOKENIZER_DIR"])

@@ -179,9 +179,11 @@ def remove_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
     An affected text becomes its remaining words joined by single blanks; all
     other texts stay as they are.
     """
-    removed = repeated_passages(docs, width).withColumnRenamed("doc_id", "_id")
-    joined = docs.join(removed, docs["doc_id"] == removed["_id"], "left").drop("_id")
     names = docs.columns
+    # Other columns travel in one, so that none can clash with a working column.
+    joined = docs.select("doc_id", "text", F.struct(*names).dropFields("doc_id", "text").alias("others")
+                         if len(names) > 2 else F.lit(None).cast("string").alias("others")).join(
+        repeated_passages(docs.select("doc_id", "text"), width), "doc_id", "left")
 
     def cleaned(text: str | None, removed: list[dict] | None) -> str | None:
         if text is None or not removed:
@@ -192,10 +194,11 @@ def remove_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> DataFrame:
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = map(cleaned, batch.column("text").to_pylist(), batch.column("removed").to_pylist())
-            yield batch.set_column(batch.schema.get_field_index("text"), "text",
-                                   pa.array(list(texts), pa.string())).select(names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(list(texts), pa.string()),
+                                              batch.column("others")], names=["doc_id", "text", "others"])
 
-    return joined.mapInArrow(process, docs.schema)
+    result = joined.mapInArrow(process, joined.drop("removed").schema)
+    return result.select([c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in names])
 
 
 def passage_removal(spark: SparkSession, root: str) -> DataFrame:

@@ -320,7 +320,7 @@ def repeated_ranges(docs: DataFrame, width: int = REPEATED_BYTES) -> DataFrame:
                  (F.col("r.end") + F.col("first")).alias("end"))).alias("removed")))
     everything = F.array(F.struct(F.lit(0).alias("start"), F.lit(2 ** 31 - 1).alias("end"))).cast(RANGES)
     return (found.join(copies, "doc_id", "left_anti").select("doc_id", F.col("removed").cast(RANGES))
-            .unionByName(copies.select("doc_id", everything.alias("removed"))))
+            .unionByName(copies.select("doc_id").distinct().select("doc_id", everything.alias("removed"))))
 
 
 def kept_bytes(text: bytes, removed: list[dict] | None) -> tuple[bytes, int]:

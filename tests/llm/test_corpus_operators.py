@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from estatelake.llm import (additive_model, decontamination, merkle, near_duplicates, packing, passages,
                             repeated_bytes, toxicity, url_rules, warc)
@@ -172,20 +173,65 @@ def test_best_fit_respects_every_capacity(rule):
     assert np.bincount(sequence, lengths).max() <= 100
 
 
-def test_fingerprints(docs, texts):
-    got = {r["doc_id"]: r for r in merkle.fingerprint_edits(docs).collect()}
-    order = sorted(texts, reverse=True)
-    for here, after in zip(order, order[1:] + order[:1]):
-        text, following = texts[here] or "", texts[after] or ""
-        third = len(text) // 3
-        edited = text[:len(text) - third] + following[:third]
-        assert got[here]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
-        assert (got[here]["fingerprint"] == got[after]["fingerprint"]) == (text == following)
-    assert got[1]["fingerprint"] == got[7]["fingerprint"] and got[1]["near_edited"] > 0.4
+def test_fingerprints_compare_versions(spark):
+    rows = [(1, prose(1, 120), prose(1, 119) + " changed", "x"), (2, "a b", "a b", "x"), (3, None, "", "x"),
+            (4, "é" * 500, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, edited string, fingerprints string")
+    got = {r["doc_id"]: r for r in merkle.fingerprint_versions(docs, ["edited"]).collect()}
+    assert 0.9 < got[1]["near_edited"] < 1 and got[4]["near_edited"] == 0
+    for i in (2, 3):
+        assert got[i]["near_edited"] == 1 and got[i]["fingerprint"] == got[i]["edited_fingerprint"]
+    assert len({r["fingerprint"] for r in got.values()}) == 4
     a, b = merkle.trees([b"same line here\nold line\nlast", b"same line here\nnew line\nlast"])
     assert merkle.differing_paragraphs(a.text, b.text) == [1]
 
 
+def test_short_texts_with_similar_hashes_stay_apart(spark):
+    # The shingle hashes of these two words share their upper half.
+    docs = spark.createDataFrame([(1, "word171535"), (2, "word135685")], "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(docs, size=2).collect()
+    assert {r["component_id"] for r in groups} == {1, 2}
+
+
+def test_special_tokens_have_their_own_ids(spark):
+    import zlib
+
+    import numpy as np
+    from tokenizers import Tokenizer
+    text = "one<|endoftext|>two <|endoftext|>"
+    folder = os.environ["TOKENIZER_DIR"]
+    ids = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    row = packing.pack_with_vocabulary(spark.createDataFrame([(1, text)], "doc_id long, text string"), folder).first()
+    assert row["ids_crc32"] == zlib.crc32(np.array(ids + [2], dtype="<u4").tobytes())
+
+
+def test_repeated_ids_are_returned_once(spark):
+    texts = [prose(i, 60) for i in (1, 2)]
+    docs = spark.createDataFrame([(1, texts[0]), (2, texts[0]), (1, texts[1]), (3, texts[1])], "doc_id long, text string")
+    found = [r["doc_id"] for r in repeated_bytes.repeated_ranges(docs).collect()]
+    assert sorted(found) == [1, 2, 3]
+
+
+def test_pipeline_passes_columns_with_clashing_names_through(spark, data_root, tmp_path):
+    import corpus_pipeline
+    names = ["removed", "_id", "score", "items", "others", "n_words"]
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    docs.withColumns({n: F.concat(F.lit(n), "doc_id") for n in names}).write.parquet(f"{tmp_path}/documents.parquet")
+    for table in ("labels", "benchmark"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    before = docs.count()
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        kept.write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+    rows = docs.collect()
+    assert before / 2 < len(rows) < before
+    assert all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
+    assert corpus_pipeline.pack(spark, docs, str(tmp_path)).select("doc_id").distinct().count() == len(rows)
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é</p>\r\n\r\n" * 200
     pages = spark.createDataFrame([(1, "u", long), (2, "u\r\nv", long), (3, None, None), (4, "u", "short"), (5, "u", "short")],
@@ -226,5 +272,4 @@ def test_empty_tables_give_empty_results(docs, spark):
     assert passages.remove_passages(nothing).count() == 0
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
     assert repeated_bytes.repeated_ranges(nothing).count() == 0
-    assert merkle.fingerprint_edits(nothing).count() == 0
     assert packing.pack_documents(nothing, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).count() == 0
