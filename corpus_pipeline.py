@@ -18,11 +18,21 @@ from estatelake.session import work_dir
 from estatelake.sources.tables import table_path
 
 
+def shielded(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, all other columns in one, so that no result column can clash with them."""
+    return docs.select("doc_id", "text", F.struct(F.lit(1).alias("doc_id"), *[
+        c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def unshielded(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select([c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = additive_model.fit_quality_model(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    scored = additive_model.score_quality(docs, model)
-    return scored.filter(F.col("score") >= additive_model.KEEP_SCORE).select(docs.columns)
+    scored = additive_model.score_quality(shielded(docs), model)
+    return unshielded(scored.filter(F.col("score") >= additive_model.KEEP_SCORE), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,12 +50,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain benchmark questions or answers."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return decontamination.find_contamination(docs, benchmark).filter("not contaminated").select(docs.columns)
+    found = decontamination.find_contamination(shielded(docs), benchmark)
+    return unshielded(found.filter("not contaminated"), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the remaining documents and pack them into training sequences."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packing.pack_with_vocabulary(docs, os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [
