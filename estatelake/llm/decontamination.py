@@ -1,15 +1,16 @@
 """Find benchmark questions and answers inside documents.
 
-Benchmark items are cut into windows of consecutive normalised words, and all
-windows of all items form one Aho-Corasick automaton, so each document is
-scanned once however many items there are.  Hits are mapped back to character
-positions of the original text.
+An item is found where a window of consecutive normalised words occurs.  Parts of
+all items form one Aho-Corasick automaton over words, so each document is scanned
+once however many items there are.  Hits are mapped back to character positions
+of the original text.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterator
 
 import ahocorasick
@@ -41,46 +42,91 @@ def normalised_words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(NORMALISED).split()
 
 
-def framed(words: list[bytes]) -> str:
-    """Words between single blanks, one character per byte, so that only whole words match."""
-    return (b" " + b" ".join(words) + b" ").decode("latin-1")
+class ItemIndex:
+    """One automaton over all benchmark items, with two characters for each word.
 
+    Of an item of at least ``width`` words, every second block of half a window
+    is a pattern, because any window contains such a block whole; from there a
+    match is extended to both sides.  So the automaton has a node per word of
+    the benchmark, not per letter of every window.  Shorter items are patterns
+    as a whole.  Characters of a pair come from separate ranges, so a pattern
+    can only match at whole words.
+    """
 
-def item_windows(items: list[tuple[str, str]], width: int) -> dict[str, tuple[int, set[str]]]:
-    """Window text -> (its number of words, the ids of the items that have it)."""
-    found: dict[str, tuple[int, set[str]]] = {}
-    for item_id, text in items:
+    UNKNOWN = "\x01\x02"
+
+    def __init__(self, items: list[tuple[str, str]], width: int):
+        self.width, block = width, (width + 1) // 2
+        self.symbols: dict[bytes, str] = {}
+        ids: dict[str, set[str]] = {}
+        for item_id, text in items:
+            line = "".join([self.symbol(w) for w in normalised_words(text)])
+            if line:
+                ids.setdefault(line, set()).add(item_id)
+        # Items with the same words count as one line with several ids.
+        self.lines, self.ids = list(ids), list(ids.values())
+        places: dict[str, list[tuple[int, int]]] = {}
+        for number, line in enumerate(self.lines):
+            n = len(line) // 2
+            if n < width:
+                places.setdefault(line, []).append((number, -1))
+            for at in range(0, n - block + 1 if n >= width else 0, block):
+                places.setdefault(line[2 * at:2 * (at + block)], []).append((number, at))
+        self.automaton = ahocorasick.Automaton()
+        for pattern, found in places.items():
+            self.automaton.add_word(pattern, (len(pattern) // 2, found))
+        self.automaton.make_automaton()
+
+    def symbol(self, word: bytes) -> str:
+        number = len(self.symbols)
+        return self.symbols.setdefault(word, chr(0x100 + (number >> 15)) + chr(0x10000 + (number & 0x7FFF)))
+
+    def scan(self, text: str) -> tuple[int, np.ndarray, set[str]]:
+        """Number of words, which of them are hit, and the items found."""
         words = normalised_words(text)
-        size = min(width, len(words))
-        for i in range(len(words) - size + 1 if words else 0):
-            found.setdefault(framed(words[i:i + size]), (size, set()))[1].add(item_id)
-    return found
-
-
-def build_automaton(windows: dict[str, tuple[int, set[str]]]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for text, value in windows.items():
-        automaton.add_word(text, value)
-    automaton.make_automaton()
-    return automaton
-
-
-def scan(automaton: ahocorasick.Automaton, text: str) -> tuple[int, np.ndarray, set[str]]:
-    """Number of words, which of them are hit, and the items found."""
-    words = normalised_words(text)
-    hit = np.zeros(len(words) + 1, dtype=np.int64)
-    items: set[str] = set()
-    if words and len(automaton):
-        line = framed(words)
-        blanks = None
-        for end, (size, ids) in automaton.iter(line):
-            if blanks is None:
-                blanks = np.flatnonzero(np.frombuffer(line.encode("latin-1"), np.uint8) == 32)
-            after = int(np.searchsorted(blanks, end))
-            hit[after - size] += 1
-            hit[after] -= 1
-            items |= ids
-    return len(words), np.cumsum(hit[:-1]) > 0, items
+        hit = np.zeros(len(words) + 1, dtype=np.int64)
+        items: set[str] = set()
+        if words and len(self.automaton):
+            line = "".join([self.symbols.get(w, self.UNKNOWN) for w in words])
+            # How far the text is known to follow an item from a given shift.
+            followed: dict[tuple[int, int], int] = {}
+            for last, (size, places) in self.automaton.iter(line):
+                end = (last + 1) // 2
+                for number, at in places:
+                    start, after = end - size, end
+                    if at >= 0:
+                        shift = start - at
+                        if followed.get((number, shift), 0) >= end:
+                            continue
+                        start, after = self.extended(line, self.lines[number], start, end, shift)
+                        followed[number, shift] = after
+                        if after - start < self.width:
+                            continue
+                    hit[start] += 1
+                    hit[after] -= 1
+                    items |= self.ids[number]
+        return len(words), np.cumsum(hit[:-1]) > 0, items
+
+    @staticmethod
+    def extended(line: str, item: str, start: int, end: int, shift: int) -> tuple[int, int]:
+        """The longest run of equal words around a match; ``shift`` is the item's first word in the text."""
+        low, high = max(0, shift), min(len(line) // 2, shift + len(item) // 2)
+        while start > low and line[2 * start - 2:2 * start] == item[2 * (start - shift) - 2:2 * (start - shift)]:
+            start -= 1
+        while end < high and line[2 * end:2 * end + 2] == item[2 * (end - shift):2 * (end - shift) + 2]:
+            end += 1
+        return start, end
+
+
+# The index of the benchmark a Python worker used last; its tasks share it.
+_LAST_INDEX: list[tuple[str, ItemIndex]] = []
+
+
+def shared_index(key: str, items: list[tuple[str, str]], width: int) -> ItemIndex:
+    if not _LAST_INDEX or _LAST_INDEX[0][0] != key:
+        _LAST_INDEX.clear()
+        _LAST_INDEX.append((key, ItemIndex(items, width)))
+    return _LAST_INDEX[0][1]
 
 
 def hit_spans(text: str, hit: np.ndarray) -> list[dict]:
@@ -112,8 +158,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     if size > MAX_BENCHMARK_BYTES:
         raise ValueError(f"benchmark texts hold {size} bytes; the limit is {MAX_BENCHMARK_BYTES}")
-    windows = spark.sparkContext.broadcast(
-        item_windows([(r["id"], r["text"]) for r in items.collect()], width))
+    shared = spark.sparkContext.broadcast([(r["id"], r["text"]) for r in items.collect()])
+    key = uuid.uuid4().hex
 
     results = T.StructType.fromDDL(RESULT)
     added = results.names
@@ -123,11 +169,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
         "hit_spans": pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))}
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = build_automaton(windows.value)
+        index = shared_index(key, shared.value, width)
         for batch in batches:
             rows: dict[str, list] = {name: [] for name in added}
             for text in batch.column(text_column).to_pylist():
-                n_words, hit, found = scan(automaton, text or "")
+                n_words, hit, found = index.scan(text or "")
                 n_hit = int(hit.sum())
                 ids = sorted(found)
                 values = (n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(),

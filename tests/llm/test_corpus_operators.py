@@ -127,6 +127,28 @@ def test_contamination_spans_point_into_the_original_text(spark):
     assert not got[2]["contaminated"] and got[3]["n_words"] == 0
 
 
+def test_hit_words_match_brute_force():
+    rng = random.Random(8)
+    words = "a b c".split()
+    items = [(str(i), " ".join(rng.choices(words, k=rng.choice([1, 3, 5, 6, 9, 20])))) for i in range(12)]
+    items += [("again", items[0][1]), ("none", "...")]
+    for width in (1, 2, 5, 6, 13):
+        index = decontamination.ItemIndex(items, width)
+        for _ in range(40):
+            text = rng.choices(words + ["new"], k=30) + items[rng.randrange(12)][1].split() + rng.choices(words, k=5)
+            hit, found = set(), set()
+            for item_id, item in items:
+                own = item.split() if item != "..." else []
+                size = min(width, len(own))
+                for k in range(len(own) - size + 1 if own else 0):
+                    for at in range(len(text) - size + 1):
+                        if text[at:at + size] == own[k:k + size]:
+                            hit |= set(range(at, at + size))
+                            found.add(item_id)
+            n, got, ids = index.scan(" ".join(text))
+            assert (n, {i for i, h in enumerate(got) if h}, ids) == (len(text), hit, found)
+
+
 def test_url_rules(spark):
     urls = ["http://A.example.ORG/es/1?x", "http://example.org/en/12", "http://fake.com/fr/#a", "http://orgs/x",
             "http://com/de/", None, "no scheme", "http://x.net/a.org/", "http://example.org"]
