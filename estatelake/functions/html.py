@@ -131,8 +131,8 @@ def has_attr(tag: str | None, name: str):
     return lambda e: (tag is None or e.tag == tag) and name in e.attrs
 
 
-def attr_contains(tag: str | None, name: str, value: str):
-    return lambda e: (tag is None or e.tag == tag) and value in (e.attrs.get(name) or "")
+def attr_contains(tag: str | None, name: str, *values: str):
+    return lambda e: (tag is None or e.tag == tag) and any(v in (e.attrs.get(name) or "") for v in values)
 
 
 def tag_is(tag: str):
@@ -243,7 +243,7 @@ def basic_cards(html: str) -> list[dict]:
             m = _LINK_ID.search(href or "")
             if not m:
                 continue
-            size_el = select_one(item, attr_contains("span", "title", "m²"))
+            size_el = select_one(item, attr_contains("span", "title", "m²", "Woonoppervlakte"))
             rooms_el = select_one(item, attr_contains("li", "title", "kamer"))
             cards.append({
                 "position": position,

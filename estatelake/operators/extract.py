@@ -167,7 +167,7 @@ def paginated_cards(pages: DataFrame, max_pages: int, basic: bool = False) -> tu
 # name such as data-map-config-old misleads.
 _ATTRIBUTE_VALUE = r"""(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>"']+))?"""
 MAP_CONFIG_PATTERN = (
-    r"""<[A-Za-z][^\s>]*+(?:\s+(?!data-map-config[\s=/>])[^\s=>"']+""" + _ATTRIBUTE_VALUE + r""")*+"""
+    r"""(?i)<[A-Za-z][^\s>]*+(?:\s+(?!data-map-config[\s=/>])[^\s=>"']+""" + _ATTRIBUTE_VALUE + r""")*+"""
     r"""\s+data-map-config(?=[\s=/>])(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 
 # Named entities of attribute values, decoded in this order (&amp; last).
@@ -187,7 +187,8 @@ def decode_entities(c: Column) -> Column:
 
 def map_config(html: Column) -> Column:
     """Raw value of the first element's data-map-config attribute ('' if valueless or absent)."""
-    shown = F.regexp_replace(html, r"(?s)<!--.*?-->", "")
+    # Comments and the contents of scripts hold no elements.
+    shown = F.regexp_replace(F.regexp_replace(html, r"(?s)<!--.*?-->", ""), r"(?is)(<script\b[^>]*>).*?(?=</script)", "$1")
     return decode_entities(F.concat(*[F.regexp_extract(shown, MAP_CONFIG_PATTERN, i) for i in (1, 2, 3)]))
 
 
@@ -198,7 +199,11 @@ def extract_coordinates(detail_pages: DataFrame) -> DataFrame:
     not JSON with numeric ``lat`` and ``lng`` (a quoted number is not a
     number).  Later elements are never consulted.
     """
-    parsed = F.from_json(map_config(F.col("html")), "struct<lat: double, lng: double>")
+    # Read as the only element of an array, so that text after the value is an error.
+    values = F.from_json(F.concat(F.lit("["), map_config(F.col("html")), F.lit("]")),
+                         "array<struct<lat: double, lng: double>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = F.when(F.size(values) == 1, values[0])
     both = parsed["lat"].isNotNull() & parsed["lng"].isNotNull()
     return detail_pages.select("url", "fetched_at", F.when(both, parsed["lat"]).alias("latitude"),
                                F.when(both, parsed["lng"]).alias("longitude"))

@@ -60,8 +60,8 @@ FROM observations
 """
 
 
-def _features(spark: SparkSession, root: str) -> DataFrame:
-    feeds = features.union_sources([read_named(spark, root, "feed_listings")], AS_OF)
+def _features(spark: SparkSession, root: str, others: tuple[DataFrame, ...] = ()) -> DataFrame:
+    feeds = features.union_sources([read_named(spark, root, "feed_listings"), *others], AS_OF)
     return features.engineer_features(feeds, _house_prices(spark, root), AS_OF)
 
 
@@ -90,8 +90,8 @@ def training_set_job(spark: SparkSession, root: str) -> DataFrame:
     return features.training_set(_features(spark, root), AS_OF)
 
 
-def _training(spark: SparkSession, root: str):
-    feats = _features(spark, root)
+def _training(spark: SparkSession, root: str, others: tuple[DataFrame, ...] = ()):
+    feats = _features(spark, root, others)
     names = features.predictor_columns(feats)
     return features.training_set(feats, AS_OF), names
 
@@ -251,11 +251,13 @@ def feature_build_run(spark: SparkSession, root: str) -> DataFrame:
 def model_training_run(spark: SparkSession, root: str) -> DataFrame:
     """Training task: training set, fitted models, holdout metrics, champion, scored listings.
 
-    Returns the holdout metrics of every fitted model with ``is_champion``;
+    Trains on partner feeds and the platform's own sale listings.  Returns the
+    holdout metrics of every fitted model with ``is_champion``;
     models, metrics and predictions are written below the run folder.
     """
     out = work_dir(spark, "model-training")
-    train, names = _training(spark, root)
+    own = read_named(spark, root, "listings").filter("listing_type = 'sale' AND size_m2 > 0")
+    train, names = _training(spark, root, (own,))
     train = train.persist()
     table, fitted = models.train_price_models(train, names, MODEL_VERSION)
     champion = models.champion_of(fitted)

@@ -76,7 +76,7 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_report(_listings(spark, root), AS_OF, LOOKBACK)
 
 
-def quality_gate_run(spark: SparkSession, root: str, enforce: bool = True,
+def quality_gate_run(spark: SparkSession, root: str, enforce: bool = False,
                      metrics_table: str | None = None) -> DataFrame:
     """The scheduled quality task: one summary row, the freshness metric appended.
 

@@ -31,14 +31,14 @@ def _fs(spark: SparkSession, path: str):
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, committed: bool = True) -> list[int]:
     fs, hroot, jvm = _fs(spark, root)
     if not fs.exists(hroot):
         return []
     versions = []
     for status in fs.listStatus(hroot):
         m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if m and (not committed or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             versions.append(int(m.group(1)))
     return sorted(versions)
 
@@ -48,10 +48,10 @@ def write_snapshot(df: DataFrame, root: str) -> str:
 
     The new folder never coincides with the one being read, and it only counts
     as committed once Spark has written its success marker, so a job that dies
-    half-way leaves the previous snapshot current.
+    half-way leaves the previous snapshot current and its folder unused.
     """
     spark = df.sparkSession
-    versions = _committed_versions(spark, root)
+    versions = _versions(spark, root, committed=False)
     nxt = (versions[-1] + 1) if versions else 1
     path = f"{root.rstrip('/')}/v{nxt:08d}"
     df.write.mode("errorifexists").parquet(path)
@@ -60,7 +60,7 @@ def write_snapshot(df: DataFrame, root: str) -> str:
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the latest committed snapshot below ``root``, if any."""
-    versions = _committed_versions(spark, root)
+    versions = _versions(spark, root)
     return f"{root.rstrip('/')}/v{versions[-1]:08d}" if versions else None
 
 

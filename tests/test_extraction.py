@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from estatelake.operators import extract
 
 T = dt.datetime(2024, 5, 1, 12)
@@ -113,3 +115,25 @@ def test_map_position_rules(spark):
     assert got == {"a": (52.1, 4.9), "b": (51.5, 5.5), "c": (None, None), "d": (None, None),
                    "e": (None, None), "f": (None, None), "g": (None, None), "h": (1.5, 2.5), "i": (1.5, 2.5),
                    "j": (1.5, 2.5), "k": (1.5, 2.5)}
+
+
+@pytest.mark.parametrize("markup,found", [
+    ("""<div data-map-config='{"lat": 1.5, "lng": 2}'>""", (1.5, 2.0)),
+    ("""<div DATA-MAP-CONFIG='{"lat": 1.5, "lng": 2}'>""", (1.5, 2.0)),
+    ("""<script>x = '<div data-map-config="{}">'</script><div data-map-config='{"lat": 1.5, "lng": 2}'>""", (1.5, 2.0)),
+    ("""<div data-map-config="{'lat': 1.5, 'lng': 2}">""", (None, None)),
+    ("""<div data-map-config='{"lat": 1.5, "lng": 2} x'>""", (None, None)),
+    ("""<div data-map-config='{"lat": 1.5, "lng": 2}, {"lat": 3, "lng": 4}'>""", (None, None)),
+    ("""<div data-map-config='{"lat": NaN, "lng": 2}'>""", (None, None)),
+])
+def test_coordinates_need_valid_json_in_the_first_element(spark, markup, found):
+    # Made-up pages.
+    pages = spark.createDataFrame([("u", markup, None)], "url string, html string, fetched_at timestamp")
+    row = extract.extract_coordinates(pages).first()
+    assert (row["latitude"], row["longitude"]) == found
+
+
+def test_older_cards_have_sizes(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/search_pages.parquet")
+    cards = extract.extract_cards_basic(pages)
+    assert cards.count() > 0 and cards.filter("size_m2 > 0").count() > cards.count() / 2
