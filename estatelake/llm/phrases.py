@@ -36,7 +36,7 @@ NO_LANGUAGE = "und"
 SCALE = 1_000_000
 
 # Phrases held in a task before their counts are passed on.
-HELD_PHRASES = 1 << 18
+HELD_PHRASES = 1 << 17
 # Bits of the frontier's bitmap (2 MB), in buckets as Spark's bitmap functions make them.
 FRONTIER_BITS = 1 << 24
 BUCKET_BITS = 1 << 15
