@@ -87,3 +87,8 @@ def postal_code_from_address(address) -> Column:
     """First postal code in an address, blanks removed and case kept; NULL if none."""
     found = F.regexp_extract(_col(address), POSTAL_CODE_PATTERN, 1)
     return F.nullif(F.regexp_replace(found, BLANK, ""), F.lit(""))
+
+
+def clean_name(name: str) -> Column:
+    """A name without surrounding white space, in lower case."""
+    return F.lower(F.regexp_replace(F.col(name), r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
