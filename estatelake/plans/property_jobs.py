@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.operators import backfill, champion, comparables, matching, staging
+from estatelake.operators import backfill, backtest, champion, comparables, matching, staging
 from estatelake.plans import AS_OF
 from estatelake.session import work_dir
 from estatelake.sources.tables import read_named
@@ -36,6 +37,14 @@ def champion_valuation_run(spark: SparkSession, root: str, registry: str | None
     return valued.drop("reason")
 
 
+def model_backtest_run(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Write the errors of the valuation rule and a fitted model for each month of a year."""
+    staged = staging.stage_listings(read_named(spark, root, "listings"), AS_OF)
+    path = os.path.join(work_dir(spark, "backtest"), "results")
+    backtest.backtest(staged, [datetime.date(year, m, 1) for m in range(1, 13)]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def comparable_listings_job(spark: SparkSession, root: str) -> DataFrame:
     return comparables.comparable_listings(read_named(spark, root, "valuation_requests"),
                                            read_named(spark, root, "listings"))

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from estatelake.operators import backfill, champion, matching
+from estatelake.operators import backfill, backtest, champion, matching
 from estatelake.plans import AS_OF, property_jobs, scheduled
 from estatelake.operators.staging import stage_listings
 
@@ -55,6 +55,21 @@ def test_the_rule_stays_champion_where_it_is_exact(spark, sf001, tmp_path):
         champion.stored_champion(spark, str(tmp_path / "other"))
 
 
+def test_backtest_never_sees_its_test_month_or_later(spark, data_root):
+    staged = stage_listings(spark.read.parquet(f"{data_root}/sf0.1/listings.parquet"), AS_OF)
+    months = [datetime.date(2024, 11, 1), datetime.date(2024, 12, 1), datetime.date(2030, 1, 1)]
+    got = {(r["model_name"], r["test_month"]): r for r in backtest.backtest(staged, months).collect()}
+    assert set(got) == {(n, m) for n in ("heuristic", "fitted") for m in months[:2]}
+    sales = staged.filter("listing_type = 'sale'")
+    for (name, month), r in got.items():
+        assert r["train_rows"] == sales.filter(F.col("scraped_at") < F.lit(month).cast("timestamp")).count()
+        assert name == "heuristic" or r["rmse"] < r["baseline_rmse"]
+    # Made-up prices from the second month on change nothing in the first.
+    later = staged.withColumn("price", F.when(F.col("scraped_at") >= "2024-12-01", 1).otherwise(F.col("price")))
+    row = backtest.backtest(later, months[:1]).filter("model_name = 'fitted'").first()
+    assert row["rmse"] == pytest.approx(got["fitted", months[0]]["rmse"], rel=1e-9)
+
+
 def test_spelling_and_repeated_rows_do_not_change_properties(spark):
     columns = "source string, source_id string, postal_code string, address string, price double, scraped_at timestamp"
     seen = datetime.datetime(2024, 5, 1)
