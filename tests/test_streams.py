@@ -75,6 +75,27 @@ def test_stream_upsert_does_not_depend_on_arrival_order(spark, odd, landed):
     assert _rows(got) == _rows(upsert.upsert_listings(listings, obs, AS_OF))
 
 
+def test_a_second_run_merges_only_new_changes(spark, odd, landed, monkeypatch):
+    _, files, obs = landed
+    state = tempfile.mkdtemp(prefix="stream-upsert-new-")
+    inbox = os.path.join(state, "inbox")
+    listings = read_named(spark, odd, "listings")
+    merged, merge = [], upsert_stream.merge_changes
+
+    def counted(current, changes, as_of):
+        merged.append(changes.agg(F.min("seq")).first()[0])
+        return merge(current, changes, as_of)
+
+    monkeypatch.setattr(upsert_stream, "merge_changes", counted)
+    for upto in (3, 4, 4):
+        _arrive(files, upto, inbox)
+        upsert_stream.stream_upsert(
+            spark, listings, read_observation_stream(spark, inbox), os.path.join(state, "store"),
+            os.path.join(state, "ck"), AS_OF)
+    last_file = spark.read.parquet(files[3]).agg(F.min("seq")).first()[0]
+    assert merged == [obs.agg(F.min("seq")).first()[0], last_file]
+
+
 def test_daily_stream_equals_batch_across_restart(spark, landed):
     _, files, obs = landed
     state = tempfile.mkdtemp(prefix="daily-stream-")
