@@ -9,12 +9,16 @@ a first pass, so no window ever spans a whole group.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from estatelake.sources import store
+
 HOLDOUT_PCT = 20
 
 # Predictors derived from the label itself; models must not see them.
@@ -87,6 +91,26 @@ class TrainedModel:
         return {k: v for k, v in pairs[:top]}
 
 
+def store_model(spark: SparkSession, model: TrainedModel, root: str) -> None:
+    """Store a model below ``root``; it becomes the one that ``stored_model`` returns."""
+    path = f"{root}/pipelines/{model.name}-{model.version}-{uuid.uuid4().hex[:8]}"
+    model.model.write().save(path)
+    record = spark.createDataFrame([(model.name, model.version, path, model.inputs, model.metrics, *model.residual_bounds)],
+                                   "name string, version string, path string, inputs array<string>, "
+                                   "metrics map<string,double>, low double, high double")
+    store.write_snapshot(record, f"{root}/latest")
+
+
+def stored_model(spark: SparkSession, root: str) -> TrainedModel | None:
+    """The model stored last below ``root``, ready to score, or None."""
+    path = store.current_snapshot(spark, f"{root}/latest")
+    if path is None:
+        return None
+    r = spark.read.parquet(path).first()
+    return TrainedModel(r["name"], r["version"], PipelineModel.load(r["path"]), r["inputs"], r["metrics"],
+                        (r["low"], r["high"]))
+
+
 def train_price_models(train: DataFrame, names: list[str], version: str,
                        kinds=("linear_regression", "gbt_regression"),
                        exclude=LABEL_DERIVED) -> tuple[DataFrame, list[TrainedModel]]:

@@ -109,23 +109,28 @@ def train_price_model_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out, "metrics"))
 
 
-def score_listings_job(spark: SparkSession, root: str, predictions_table: str | None = None) -> DataFrame:
+def score_listings_job(spark: SparkSession, root: str, predictions_table: str | None = None,
+                       models_root: str | None = None) -> DataFrame:
     """Score every training-set row with the champion model and append to the predictions table.
 
-    Give the table's location to collect the predictions of many runs in it;
-    the rows of this run are returned.
+    With ``models_root`` the champion stored there is used without training; if
+    there is none yet, it is trained and stored there for the next run.  Give the
+    predictions table's location to collect the predictions of many runs in it;
+    the result holds this run's only.
     """
+    out = work_dir(spark, "predictions")
+    models_root = models_root or os.path.join(out, "models")
     train, names = _training(spark, root)
-    train = train.persist()
-    _, fitted = models.train_price_models(train, names, MODEL_VERSION)
-    champion = models.champion_of(fitted)
-    scored = models.score_listings(champion, train, names, AS_OF)
-    path = os.path.join(work_dir(spark, "predictions"), "predictions")
-    scored.write.parquet(path)
+    if models.stored_model(spark, models_root) is None:
+        train = train.persist()
+        _, fitted = models.train_price_models(train, names, MODEL_VERSION)
+        models.store_model(spark, models.champion_of(fitted), models_root)
+    path = os.path.join(out, "predictions")
+    models.score_listings(models.stored_model(spark, models_root), train, names, AS_OF).write.parquet(path)
+    train.unpersist()
     scored = spark.read.parquet(path)
     if predictions_table:
         scored.write.mode("append").parquet(predictions_table)
-    train.unpersist()
     return scored
 
 

@@ -62,3 +62,11 @@ def test_champion_promotion(spark):
                                "model_name string, model_version string, rmse double")
     rows = {r["model_version"]: r for r in models.select_champion(m2, "old", "new").collect()}
     assert rows["new"]["is_champion"] and rows["new"]["promoted"]
+
+
+def test_stored_champion_scores_without_training(spark, sf001, tmp_path, monkeypatch):
+    first = model_jobs.score_listings_job(spark, sf001, models_root=str(tmp_path))
+    monkeypatch.setattr(models, "train_price_models", None)
+    again = model_jobs.score_listings_job(spark, sf001, models_root=str(tmp_path))
+    columns = ["property_id", "model_name", "predicted_price", "confidence_lower", "confidence_upper"]
+    assert first.count() > 0 and first.select(columns).exceptAll(again.select(columns)).isEmpty()

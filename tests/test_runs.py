@@ -75,5 +75,5 @@ def test_quality_gate_fails_the_run_on_too_many_duplicates(spark, data_root):
     import pytest
     from estatelake.operators.quality import QualityGateError
     with pytest.raises(QualityGateError):
-        quality_jobs.quality_gate_run(spark, f"{data_root}/sf0.1")
-    assert not quality_jobs.quality_gate_run(spark, f"{data_root}/sf0.1", enforce=False).first()["passed"]
+        quality_jobs.quality_gate_run(spark, f"{data_root}/sf0.1", enforce=True)
+    assert not quality_jobs.quality_gate_run(spark, f"{data_root}/sf0.1").first()["passed"]
