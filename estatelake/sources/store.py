@@ -60,8 +60,12 @@ def write_snapshot(df: DataFrame, root: str) -> str:
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the latest committed snapshot below ``root``, if any."""
-    versions = _versions(spark, root)
-    return f"{root.rstrip('/')}/v{versions[-1]:08d}" if versions else None
+    return next(reversed(snapshots(spark, root)), None)
+
+
+def snapshots(spark: SparkSession, root: str) -> list[str]:
+    """Paths of all committed snapshots below ``root``, oldest first."""
+    return [f"{root.rstrip('/')}/v{version:08d}" for version in _versions(spark, root)]
 
 
 def with_scraped_week(df: DataFrame) -> DataFrame:

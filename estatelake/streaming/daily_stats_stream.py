@@ -1,13 +1,13 @@
 """Streaming daily rollup over scrape observations.
 
-Each micro-batch appends its rows to an observation log partitioned by
-calendar month, then recomputes the rollup of the months it touched from that
-log and overwrites those month partitions of the rollup table (a month holds
-about thirty day buckets, which keeps the number of files per write small).  Late rows therefore
-count in their own day however late they arrive; replays are exact copies and
-are removed when a day is recomputed, so neither a replayed row nor a re-run
-micro-batch is counted twice.  Medians stay exact because every day is
-recomputed from its rows.
+Micro-batches append their rows to an observation log laid out by calendar
+month.  At the end of a run, the days with new rows are computed again from the
+log and committed as a snapshot that holds these days only; the rollup takes
+each day from the latest snapshot that has it.  Late rows therefore count in
+their own day however late they arrive, and other days are neither read nor
+written.  Replays are exact copies and are removed when a day is computed, so
+neither a replayed row nor a re-run micro-batch is counted twice.  Medians stay
+exact because every day is computed from its rows.
 """
 
 from __future__ import annotations
@@ -18,33 +18,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.operators.marts import daily_price_stats
-from estatelake.streaming.observations import run_to_end
+from estatelake.sources import store
+from estatelake.streaming.observations import log_to_end
 
 DAILY_COLUMNS = ["day", "postal_code", "city", "property_type", "listing_count", "avg_price",
                  "median_price", "avg_price_per_m2", "avg_size_m2"]
 
 
-def apply_micro_batch(spark: SparkSession, batch: DataFrame, log_path: str, out_path: str,
-                      approx: bool = False) -> None:
-    rows = batch.withColumn("month", F.date_format("scraped_at", "yyyy-MM"))
-    months = [r["month"] for r in rows.select("month").distinct().collect()]
-    if not months:
-        return
-    rows.repartitionByRange("month").write.mode("append").partitionBy("month").parquet(log_path)
-    log = spark.read.parquet(log_path).filter(F.col("month").isin(months))
-    fresh = daily_price_stats(log.drop("month").dropDuplicates(), approx=approx)
-    (fresh.select(*DAILY_COLUMNS).withColumn("month", F.date_format("day", "yyyy-MM"))
-     .repartitionByRange("month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out_path))
+def rows_of_new_days(seen: DataFrame, new: DataFrame) -> DataFrame:
+    """All distinct observations ``seen`` on days with ``new`` ones; joining on the month prunes the log."""
+    day = F.to_date("scraped_at").alias("_day")
+    return (seen.select("*", day).join(F.broadcast(new.select("month", day).distinct()), ["month", "_day"], "left_semi")
+            .drop("month", "_day").dropDuplicates())
+
+
+def read_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's figures from the latest snapshot that has the day."""
+    versions = spark.read.parquet(*store.snapshots(spark, root))
+    latest = versions.groupBy("day").agg(F.max("run").alias("run"))
+    return versions.join(F.broadcast(latest), ["day", "run"], "left_semi").select(*DAILY_COLUMNS)
 
 
 def daily_price_stats_stream(spark: SparkSession, observations_stream: DataFrame, state_dir: str,
                              approx: bool = False) -> DataFrame:
-    """Run the rollup stream to the end of the available input; return the rollup table."""
-    log_path = os.path.join(state_dir, "observation_log")
-    out_path = os.path.join(state_dir, "daily_price_stats")
-    writer = (observations_stream.writeStream
-              .foreachBatch(lambda df, epoch: apply_micro_batch(spark, df, log_path, out_path, approx))
-              .option("checkpointLocation", os.path.join(state_dir, "checkpoint")))
-    run_to_end(writer)
-    return spark.read.parquet(out_path).select(*DAILY_COLUMNS)
+    """Run the rollup stream to the end of the available input; return the rollup table.
+
+    Observations without a time belong to no day and are left out.
+    """
+    root = os.path.join(state_dir, "daily_price_stats")
+    rows = observations_stream.filter("scraped_at IS NOT NULL").withColumn("month", F.date_format("scraped_at", "yyyy-MM"))
+    seen, new = log_to_end(rows, state_dir, root, month="month")
+    run = len(store.snapshots(spark, root))
+    if run == 0 or not new.isEmpty():
+        fresh = daily_price_stats(rows_of_new_days(seen, new), approx=approx)
+        store.write_snapshot(fresh.select(*DAILY_COLUMNS, F.lit(run).alias("run")), root)
+    return read_rollup(spark, root)

@@ -138,3 +138,57 @@ def test_days_are_utc_days_in_any_session(spark, sf001):
     expected = {tuple(r) for r in report_jobs.daily_price_stats_job(spark, sf001).collect()}
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     assert {tuple(r) for r in report_jobs.daily_price_stats_job(spark, sf001).collect()} == expected
+
+
+def test_later_runs_compute_only_listings_and_days_observed_anew(spark, landed, monkeypatch):
+    _, files, obs = landed
+    state = tempfile.mkdtemp(prefix="incremental-")
+    inbox = os.path.join(state, "inbox")
+    seen = {"listings": [], "days": []}
+    changes, daily = price_alerts.price_changes, daily_stats_stream.daily_price_stats
+
+    def counted_changes(rows):
+        seen["listings"].append(rows.select("source", "source_id").distinct().count())
+        return changes(rows)
+
+    def counted_days(rows, approx):
+        seen["days"].append(rows.select(F.to_date("scraped_at")).distinct().count())
+        return daily(rows, approx=approx)
+
+    monkeypatch.setattr(price_alerts, "price_changes", counted_changes)
+    monkeypatch.setattr(daily_stats_stream, "daily_price_stats", counted_days)
+    for upto in (3, 4, 4):
+        _arrive(files, upto, inbox)
+        stream = read_observation_stream(spark, inbox)
+        events = price_alerts.price_change_alerts(spark, stream, os.path.join(state, "alerts"), 5.0)
+        days = daily_stats_stream.daily_price_stats_stream(spark, stream, os.path.join(state, "days"))
+    first, last = spark.read.parquet(*files[:3]), spark.read.parquet(files[3])
+    assert seen == {"listings": [f.select("source", "source_id").distinct().count() for f in (first, last)],
+                    "days": [f.select(F.to_date("scraped_at")).distinct().count() for f in (first, last)]}
+    assert _rows(events) == _rows(price_alerts.with_alert(changes(obs), 5.0))
+    assert _rows(days) == _rows(marts.daily_price_stats(obs.dropDuplicates()).select(*days.columns))
+
+
+def test_rows_of_a_run_that_died_count_in_the_next(spark, landed, monkeypatch):
+    from estatelake.sources import store
+    _, files, obs = landed
+    state = tempfile.mkdtemp(prefix="died-")
+    inbox = os.path.join(state, "inbox")
+    forms = {
+        "alerts": (price_alerts.price_change_alerts, price_alerts.with_alert(trends.price_changes(obs), 5.0)),
+        "days": (daily_stats_stream.daily_price_stats_stream, marts.daily_price_stats(obs.dropDuplicates())),
+    }
+
+    def dies(df, root):
+        raise RuntimeError("stopped before the snapshot")
+
+    for name, (run, want) in forms.items():
+        folder = os.path.join(state, name)
+        _arrive(files, 2, inbox + name)
+        run(spark, read_observation_stream(spark, inbox + name), folder)
+        _arrive(files, 4, inbox + name)
+        with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+            patched.setattr(store, "write_snapshot", dies)
+            run(spark, read_observation_stream(spark, inbox + name), folder)
+        got = run(spark, read_observation_stream(spark, inbox + name), folder)
+        assert _rows(got) == _rows(want.select(*got.columns))
