@@ -58,7 +58,7 @@ REPEAT_COST, BORDER_COST = -1.0, -1.0
 MEMO_WORDS = 400_000
 
 TRAILING_MARKS = re.compile(r"[%$&*#!]{3,}$")
-DOUBLE, TRIPLE = re.compile(r"(.)\1"), re.compile(r"(.)\1\1")
+DOUBLE, TRIPLE, REPEATED = re.compile(r"(.)\1"), re.compile(r"(.)\1\1"), re.compile(r"(.)\1+")
 NUMBER = re.compile(r"[$+]?\d[\d./-]*[$+]?")
 SPACED = re.compile(r"(?<!\S)[\w@$!|*](?:[ \t]+[\w@$!|*]){2,}(?!\S)")
 
@@ -81,7 +81,7 @@ def fold(text: str) -> bytes:
 
 
 def folded_word(word: str) -> str:
-    """The word in plain letters; letters outside Latin-1 are left out."""
+    """The word in the letters a to z; letters outside Latin-1 are left out."""
     return "".join(chr(96 + s) for s in fold(word) if s)
 
 
@@ -165,10 +165,15 @@ class Restorer:
         return steps
 
     def word(self, token: str, doubled: bool = False) -> str:
-        """Plain form of one token; empty if it neither has letters nor hides some behind signs."""
+        """Plain form of one token; empty if it neither has letters nor hides some behind signs.
+
+        Words of other scripts than Latin stay as they are but for repeated characters.
+        """
         marks = ".,;:?!\"'()[]{}<>-_~&%#*"
         whole = token.lower()
         token = TRAILING_MARKS.sub("", whole).strip(marks)
+        if any(c.isalpha() for c in token) and not folded_word(token):
+            return REPEATED.sub(r"\1\1" if doubled else r"\1", token)
         if token.isalpha() and not (TRIPLE if doubled else DOUBLE).search(token):
             return folded_word(token)
         if not any(c.isalpha() for c in token):

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,7 +106,6 @@ def test_near_duplicate_groups_match_brute_force(docs, texts, size):
 
 
 def test_odd_sketches_estimate_high_similarity():
-    import numpy as np
     rng = np.random.default_rng(1)
     a = rng.integers(0, 2 ** 63, 1000).astype(np.uint64)
     b = np.concatenate([a[:950], rng.integers(0, 2 ** 63, 50).astype(np.uint64)])
@@ -168,7 +168,6 @@ def test_url_wildcards_and_long_rules():
 def test_packing_round_trip(spark, docs, texts):
     import zlib
 
-    import numpy as np
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
     rows = packing.pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), 128).collect()
@@ -188,7 +187,6 @@ def test_packing_round_trip(spark, docs, texts):
 
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_respects_every_capacity(rule):
-    import numpy as np
     lengths = np.random.default_rng(2).integers(1, 101, 500)
     sequence, _ = packing.best_fit(lengths, 100, 3, 100 * 100, rule)
     assert np.bincount(sequence).max() <= 3
@@ -218,7 +216,6 @@ def test_short_texts_with_similar_hashes_stay_apart(spark):
 def test_special_tokens_have_their_own_ids(spark):
     import zlib
 
-    import numpy as np
     from tokenizers import Tokenizer
     text = "one<|endoftext|>two <|endoftext|>"
     folder = os.environ["TOKENIZER_DIR"]
@@ -270,7 +267,6 @@ def test_archives_round_trip(spark, tmp_path):
 
 
 def test_disguised_words_are_restored():
-    import numpy as np
     text = np.frombuffer(toxicity.fold(" the grumpy goblin sat on a log and the goblin sang " * 50), np.uint8).astype(int)
     codes = sum(text[k:len(text) - 3 + k] * toxicity.SYMBOLS ** (3 - k) for k in range(4))
     restorer = toxicity.Restorer(toxicity.log_probabilities(*np.unique(codes, return_counts=True)))
@@ -295,3 +291,23 @@ def test_empty_tables_give_empty_results(docs, spark):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
     assert repeated_bytes.repeated_ranges(nothing).count() == 0
     assert packing.pack_documents(nothing, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).count() == 0
+
+
+def test_words_of_other_scripts_are_features():
+    restorer = toxicity.Restorer(toxicity.log_probabilities(np.array([], int), np.array([], int)))
+    assert restorer.words("Гоблин!!!") == {"гоблин"}
+    assert restorer.words("гоооблин,") == {"гоблин", "гооблин"}
+    assert restorer.words("ванна") == {"вана", "ванна"}
+    assert restorer.words("...") == {""}
+
+
+def test_other_scripts_are_scored_by_their_words(spark):
+    # Made-up texts: every third one calls somebody a goblin, in Cyrillic and Greek letters.
+    names, calm = ["гоблин", "γκόμπλιν"], ["сегодня хорошая погода", "σήμερα έχει ήλιο"]
+    texts = [(i, f"{calm[i % 2]} {i}" + (f" ты {names[i % 2]}" if i % 3 == 0 else "")) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, "en", i % 3 == 0, 0) for i, _ in texts], "doc_id long, lang string, toxic boolean, quality int") \
+        .withColumn("toxic", F.col("toxic").cast("int"))
+    model = toxicity.fit_toxicity_model(docs, labels)
+    scored = toxicity.score_toxicity(docs, model).collect()
+    assert all((r["score"] >= toxicity.TOXIC_SCORE) == (r["doc_id"] % 3 == 0) for r in scored)
