@@ -172,7 +172,7 @@ class Restorer:
         marks = ".,;:?!\"'()[]{}<>-_~&%#*"
         whole = token.lower()
         token = TRAILING_MARKS.sub("", whole).strip(marks)
-        if any(c.isalpha() for c in token) and not folded_word(token):
+        if not token.isascii() and any(c.isalpha() for c in token) and not folded_word(token):
             return REPEATED.sub(r"\1\1" if doubled else r"\1", token)
         if token.isalpha() and not (TRIPLE if doubled else DOUBLE).search(token):
             return folded_word(token)
