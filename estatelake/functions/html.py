@@ -179,9 +179,12 @@ _LINK_ID = re.compile(r"(\d+)")
 CARD_FIELDS = ["position", "source_id", "url", "address", "price_texts", "card_text", "raw_html"]
 
 
-def search_cards(html: str) -> list[dict]:
-    """Cards of a search page with their raw fields; cards without an id are skipped."""
-    root = parse_html(html)
+def search_cards(html: str, root: Element | None = None) -> list[dict]:
+    """Cards of a search page with their raw fields; cards without an id are skipped.
+
+    A page that is parsed already can be given as ``root``.
+    """
+    root = root or parse_html(html)
     items: list[Element] = []
     for pred in CARD_SELECTORS:
         items = select(root, pred)
@@ -226,9 +229,9 @@ BASIC_CARD_FIELDS = ["position", "source_id", "url", "address", "location", "pri
                      "size_text", "rooms_text", "card_text"]
 
 
-def basic_cards(html: str) -> list[dict]:
+def basic_cards(html: str, root: Element | None = None) -> list[dict]:
     """Cards of the older layout: div.search-result with link, h2, location and price."""
-    root = parse_html(html)
+    root = root or parse_html(html)
     cards = []
     items = select(root, has_class("div", "search-result"))
     for position, item in enumerate(items, start=1):

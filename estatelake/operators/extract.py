@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.functions import html as H
-from estatelake.session import ship_package
+from estatelake.session import ship_package, work_dir
 from estatelake.functions.text import (parse_price, parse_rooms, parse_size, postal_code_from_address,
                                        property_type_from_text)
 
@@ -25,9 +25,11 @@ _CARD_SCHEMA = ("crawl_id bigint, page int, city string, fetched_at timestamp, p
                 "source_id string, url string, address string, price_texts array<string>, "
                 "card_text string, raw_html string")
 
-_BASIC_SCHEMA = ("crawl_id bigint, page int, city string, fetched_at timestamp, position int, "
-                 "source_id string, url string, address string, location string, price_text string, "
-                 "size_text string, rooms_text string, card_text string")
+_BASIC_FIELDS = ("position int, source_id string, url string, address string, location string, "
+                 "price_text string, size_text string, rooms_text string, card_text string")
+_BASIC_SCHEMA = f"crawl_id bigint, page int, city string, fetched_at timestamp, {_BASIC_FIELDS}"
+_BOTH_SCHEMA = ("crawl_id bigint, page int, city string, fetched_at timestamp, counted int, "
+                f"basic array<struct<{_BASIC_FIELDS.replace(' ', ': ').replace(',: ', ', ')}>>")
 
 
 def _cards_of_pages(batches):
@@ -56,6 +58,17 @@ def _basic_cards_of_pages(batches):
         yield pd.DataFrame(out, columns=["crawl_id", "page", "city", "fetched_at"] + H.BASIC_CARD_FIELDS)
 
 
+def _both_layouts_of_pages(batches):
+    """Per page, from one parse: how many cards ``extract_cards`` finds, and the cards of the older layout."""
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            root = H.parse_html(row.html)
+            out.append((row.crawl_id, row.page, row.city, row.fetched_at, len(H.search_cards(row.html, root)),
+                        H.basic_cards(row.html, root)))
+        yield pd.DataFrame(out, columns=["crawl_id", "page", "city", "fetched_at", "counted", "basic"])
+
+
 def first_nonzero_price(texts: Column) -> Column:
     """The first candidate text whose parsed price is non-zero, as decimal(12,2)."""
     prices = F.transform(texts, lambda t: parse_price(t))
@@ -108,6 +121,10 @@ def extract_cards_basic(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
     cards = pages.filter(F.col("html").isNotNull()).select(*_PAGE_COLS).mapInPandas(
         _basic_cards_of_pages, _BASIC_SCHEMA)
+    return _typed_basic_cards(cards)
+
+
+def _typed_basic_cards(cards: DataFrame) -> DataFrame:
     return cards.select(
         "crawl_id", "page", "position", "city", "source_id", "url",
         F.trim("address").alias("address"), F.trim("location").alias("location"),
@@ -121,7 +138,7 @@ def extract_cards_basic(pages: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("scraped_at"))
 
 
-def _paginate(pages: DataFrame, counts: DataFrame, max_pages: int) -> DataFrame:
+def _paginate(counts: DataFrame) -> DataFrame:
     """Pages kept per crawl from (crawl_id, page, city, has_html, cards) counts."""
     w = Window.partitionBy("crawl_id")
     stop = F.min(F.when(F.col("has_html") & (F.col("cards") == 0), F.col("page"))).over(w)
@@ -130,8 +147,9 @@ def _paginate(pages: DataFrame, counts: DataFrame, max_pages: int) -> DataFrame:
             .select("crawl_id", "city", "page", F.col("cards").cast("bigint")))
 
 
-def _counts_from_cards(pages: DataFrame, cards: DataFrame) -> DataFrame:
-    per_page = cards.groupBy("crawl_id", "page").agg(F.count(F.lit(1)).alias("cards"))
+def _with_counts(pages: DataFrame, counted: DataFrame) -> DataFrame:
+    """Pages with the sum of ``counted`` over the rows of each page."""
+    per_page = counted.groupBy("crawl_id", "page").agg(F.sum("counted").alias("cards"))
     return (pages.select("crawl_id", "page", "city", F.col("html").isNotNull().alias("has_html"))
             .join(per_page, ["crawl_id", "page"], "left")
             .withColumn("cards", F.coalesce("cards", F.lit(0)).cast("bigint")))
@@ -145,20 +163,29 @@ def cut_pagination(pages: DataFrame, max_pages: int = 5) -> DataFrame:
     ``max_pages`` rows per crawl.
     """
     pages = pages.filter(F.col("page") <= max_pages)
-    return _paginate(pages, _counts_from_cards(pages, extract_cards(pages)), max_pages)
+    return _paginate(_with_counts(pages, extract_cards(pages).withColumn("counted", F.lit(1))))
 
 
 def paginated_cards(pages: DataFrame, max_pages: int, basic: bool = False) -> tuple[DataFrame, DataFrame]:
     """Cards of the pages that pagination keeps, and those pages (crawl_id, city, page, cards).
 
-    Cards are extracted once for all pages up to ``max_pages``; the page
-    counts used for cutting come from the same cards (counted as
-    ``extract_cards`` counts them), and only cards of kept pages remain.
+    Every page up to ``max_pages`` is parsed once and its cards are written to
+    the work folder; pages are cut by the number of cards that ``extract_cards``
+    finds on them, and only cards of kept pages are returned.
     """
-    pages = pages.filter(F.col("page") <= max_pages)
-    cards = (extract_cards_basic(pages) if basic else parsed_cards(pages)).persist()
-    counting = cards if not basic else extract_cards(pages)
-    kept = _paginate(pages, _counts_from_cards(pages, counting), max_pages)
+    spark = pages.sparkSession
+    pages, path = pages.filter(F.col("page") <= max_pages), work_dir(spark, "page-cards")
+    if basic:
+        ship_package(spark)
+        pages.filter(F.col("html").isNotNull()).select(*_PAGE_COLS).mapInPandas(
+            _both_layouts_of_pages, _BOTH_SCHEMA).write.parquet(path)
+        counted = spark.read.parquet(path)
+        cards = _typed_basic_cards(counted.select("crawl_id", "page", "city", "fetched_at", F.inline("basic")))
+    else:
+        parsed_cards(pages).write.parquet(path)
+        cards = spark.read.parquet(path)
+        counted = cards.withColumn("counted", F.lit(1))
+    kept = _paginate(_with_counts(pages, counted))
     return cards.join(kept.select("crawl_id", "page"), ["crawl_id", "page"], "left_semi"), kept
 
 

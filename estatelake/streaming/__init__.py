@@ -2,7 +2,7 @@
 
 All three read scrape observations with the file source and process each
 micro-batch with ``foreachBatch``.  Progress lives in the stream checkpoint;
-what a micro-batch writes is idempotent (appended changes that count once, a
-committed snapshot, or a rewrite of whole partitions), so a batch that is re-run after a restart has no further
-effect.
+micro-batches only append rows, and repeated rows count once, so a batch that is
+re-run after a restart has no further effect.  At the end of a run the results
+are brought up to date from what was appended and committed as a snapshot.
 """
