@@ -153,8 +153,10 @@ def near_words(words: DataFrame, shortest_word: int) -> DataFrame:
         return words.select("word").mapInArrow(process, "key long, word string, letters long")
 
     # One edit changes at most two letters of the set; this spares most comparisons.
+    # The index is many times larger than the words file it is made of, by whose size
+    # Spark would take it for small enough to send to every executor.
     pairs = keyed(merged).alias("m").join(
-        keyed(listed).withColumnsRenamed({"word": "near", "letters": "near_letters"}), "key").filter(
+        keyed(listed).withColumnsRenamed({"word": "near", "letters": "near_letters"}).hint("merge"), "key").filter(
         (F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2)
         & (F.levenshtein("word", "near", 1) == 1)).select("word", "near")
     return pairs.union(pairs.select("near", "word")).distinct()
@@ -177,8 +179,9 @@ def spelling_variants(docs: DataFrame, shortest_word: int = 6, least_count: int
     out = work_dir(spark, "spelling")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
+        """The rows as written to the work folder; they grow with the vocabulary, so joins shuffle them."""
         df.write.parquet(f"{out}/{name}")
-        return spark.read.parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}").hint("merge")
 
     words = stored(word_counts(docs).filter((F.length("word") >= shortest_word) & (F.col("n") >= least_count)),
                    "words")

@@ -108,6 +108,15 @@ def test_spelling_variants_match_brute_force(spark, shortest):
     assert form and rows_of(got, "word", "form", "root", "n", "n_near", "form_n") == sorted(expected, key=repr)
 
 
+def test_spelling_variants_send_no_vocabulary_to_every_executor(spark):
+    words = spark.createDataFrame([("harbour", 9), ("harbor", 40)], "word string, n long")
+    docs = spark.createDataFrame([("harbour " * 9 + "harbor " * 50,)], "text string")
+    for df in (spelling.near_words(words, 6), spelling.spelling_variants(docs)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+        assert df.count() == 2
+
+
 def expected_groups(prints: dict[int, int], bits: int) -> dict[int, int]:
     group = {i: i for i in prints}
 
