@@ -10,6 +10,9 @@ and are read without Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import islice
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,41 +35,48 @@ _BOTH_SCHEMA = ("crawl_id bigint, page int, city string, fetched_at timestamp, c
                 f"basic array<struct<{_BASIC_FIELDS.replace(' ', ': ').replace(',: ', ', ')}>>")
 
 
-def _cards_of_pages(batches):
+_OF_PAGE = ["crawl_id", "page", "city", "fetched_at"]
+
+# Rows that a Python worker holds before it hands them on.  The cards of all pages
+# of a batch can need many times the memory of the pages.
+HELD_ROWS = 500
+
+
+def _frames(rows: Iterator, columns: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows in frames of at most ``HELD_ROWS``, each made only when the one before is handed on."""
+    while held := list(islice(rows, HELD_ROWS)):
+        yield pd.DataFrame(held, columns=columns)
+
+
+def _cards(batches: Iterator[pd.DataFrame], cards_of: Callable[[str], list[dict]]) -> Iterator[dict]:
+    """Cards of all fetched pages with the columns of their page."""
     for pdf in batches:
-        out = []
         for row in pdf.itertuples(index=False):
             if row.html is None:
                 continue
-            for card in H.search_cards(row.html):
+            for card in cards_of(row.html):
                 card.update(crawl_id=row.crawl_id, page=row.page, city=row.city,
                             fetched_at=row.fetched_at)
-                out.append(card)
-        yield pd.DataFrame(out, columns=["crawl_id", "page", "city", "fetched_at"] + H.CARD_FIELDS)
+                yield card
+
+
+def _cards_of_pages(batches):
+    return _frames(_cards(batches, H.search_cards), _OF_PAGE + H.CARD_FIELDS)
 
 
 def _basic_cards_of_pages(batches):
-    for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            if row.html is None:
-                continue
-            for card in H.basic_cards(row.html):
-                card.update(crawl_id=row.crawl_id, page=row.page, city=row.city,
-                            fetched_at=row.fetched_at)
-                out.append(card)
-        yield pd.DataFrame(out, columns=["crawl_id", "page", "city", "fetched_at"] + H.BASIC_CARD_FIELDS)
+    return _frames(_cards(batches, H.basic_cards), _OF_PAGE + H.BASIC_CARD_FIELDS)
 
 
 def _both_layouts_of_pages(batches):
     """Per page, from one parse: how many cards ``extract_cards`` finds, and the cards of the older layout."""
-    for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            root = H.parse_html(row.html)
-            out.append((row.crawl_id, row.page, row.city, row.fetched_at, len(H.search_cards(row.html, root)),
-                        H.basic_cards(row.html, root)))
-        yield pd.DataFrame(out, columns=["crawl_id", "page", "city", "fetched_at", "counted", "basic"])
+    def parsed():
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                root = H.parse_html(row.html)
+                yield (row.crawl_id, row.page, row.city, row.fetched_at, len(H.search_cards(row.html, root)),
+                       H.basic_cards(row.html, root))
+    return _frames(parsed(), _OF_PAGE + ["counted", "basic"])
 
 
 def first_nonzero_price(texts: Column) -> Column:

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from estatelake.operators import extract
@@ -52,6 +53,15 @@ def pages(spark, rows):
         "crawl_id bigint, city string, page int, url string, html string, fetched_at timestamp")
 
 
+def test_cards_are_handed_on_before_all_pages_are_read():
+    """A worker's memory doesn't grow with the pages of its task."""
+    for split, html in ((extract._cards_of_pages, PAGE), (extract._basic_cards_of_pages, OLD_PAGE),
+                        (extract._both_layouts_of_pages, OLD_PAGE)):
+        batch = pd.DataFrame({"crawl_id": range(1200), "page": 1, "city": "Amsterdam", "html": html, "fetched_at": T})
+        sizes = [len(frame) for frame in split(iter([batch]))]
+        assert max(sizes) <= 500 and sum(sizes) == (2400 if html is PAGE else 1200)
+
+
 def test_cards_of_current_layout(spark):
     cards = {r["position"]: r for r in extract.extract_cards(pages(spark, [(1, 1, PAGE)])).collect()}
     assert sorted(cards) == [1, 2]
