@@ -3,12 +3,14 @@
 import collections
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from estatelake.functions import html as H
+from estatelake.operators import comparables
 from estatelake.plans import extraction_jobs, store_jobs, stream_jobs
 
 AS_OF = dt.datetime(2025, 1, 1)
@@ -85,3 +87,26 @@ def test_price_changes_by_brute_force(spark, data_root, scale):
         for r in stream_jobs.price_changes_job(spark, root).collect())
     assert got == want
     assert all(isinstance(k[3], Decimal) for k in got)
+
+
+def test_comparables_match_brute_force_without_pairing_an_area(spark):
+    rng = random.Random(5)
+    start = dt.datetime(2024, 1, 1)
+    homes = [(f"{rng.choice(['1012', '3511'])} AB", rng.choice(["House", "apartment", None]), rng.choice([20, 21, 22, 40, 41, 90]),
+              start + dt.timedelta(days=rng.randrange(4))) for _ in range(300)]
+    listings = spark.createDataFrame(
+        [(f"l{k:03}", f"Street {k}", p, t, "sale", Decimal(1000 * k + 1000), m, at) for k, (p, t, m, at) in enumerate(homes[:250])],
+        "id string, address string, postal_code string, property_type string, listing_type string, price decimal(12,2), "
+        "size_m2 int, scraped_at timestamp")
+    wanted = [(k, p, t, m + k % 35) for k, (p, t, m, _) in enumerate(homes[200:])]
+    requests = spark.createDataFrame(wanted, "request_id long, postal_code string, property_type string, size_m2 int")
+    for n in (5, 2):
+        expected = []
+        for request, postal_code, kind, m2 in wanted:
+            alike = [(abs(m - m2), -at.timestamp(), f"l{k:03}") for k, (p, t, m, at) in enumerate(homes[:250])
+                     if p == postal_code and t and t.lower() == (kind or "apartment").lower()]
+            expected += [(request, rank, offer[2]) for rank, offer in enumerate(sorted(alike)[:n], start=1)]
+        got = comparables.comparable_listings(requests, listings, n)
+        assert sorted(tuple(r) for r in got.select("request_id", "rank", "listing_id").collect()) == expected
+        joins = [line for line in got._jdf.queryExecution().executedPlan().toString().split("\n") if "Join [" in line]
+        assert joins and all("_m2" in line for line in joins)
