@@ -22,8 +22,6 @@ from estatelake.session import ship_package, work_dir
 from estatelake.functions.text import (parse_price, parse_rooms, parse_size, postal_code_from_address,
                                        property_type_from_text)
 
-_PAGE_COLS = ["crawl_id", "page", "city", "html", "fetched_at"]
-
 _CARD_SCHEMA = ("crawl_id bigint, page int, city string, fetched_at timestamp, position int, "
                 "source_id string, url string, address string, price_texts array<string>, "
                 "card_text string, raw_html string")
@@ -41,6 +39,33 @@ _OF_PAGE = ["crawl_id", "page", "city", "fetched_at"]
 # of a batch can need many times the memory of the pages.
 HELD_ROWS = 500
 
+# Pages whose markup a Python worker holds as text at a time.
+DECODED_PAGES = 20
+
+
+def _decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pages in small frames, their markup turned from UTF-8 into text.
+
+    One sign outside Latin-1, such as a euro sign, doubles the memory of a page's
+    text, and an emoji makes it four times as large.
+    """
+    for pdf in batches:
+        for start in range(0, len(pdf), DECODED_PAGES):
+            few = pdf.iloc[start:start + DECODED_PAGES].copy()
+            few["html"] = few["html"].str.decode("utf-8")
+            yield few
+        # Spark refers to a batch until it has read the next one.
+        pdf.loc[:, "html"] = None
+
+
+def _split_pages(pages: DataFrame, split: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                 schema: str) -> DataFrame:
+    """The rows that ``split`` makes of all fetched pages in Python workers."""
+    ship_package(pages.sparkSession)
+    fetched = pages.filter(F.col("html").isNotNull()).select(
+        "crawl_id", "page", "city", F.col("html").cast("binary").alias("html"), "fetched_at")
+    return fetched.mapInPandas(lambda batches: split(_decoded(batches)), schema)
+
 
 def _frames(rows: Iterator, columns: list[str]) -> Iterator[pd.DataFrame]:
     """The rows in frames of at most ``HELD_ROWS``, each made only when the one before is handed on."""
@@ -91,9 +116,7 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     A failed fetch (NULL html) gives no rows; a card without an id is skipped,
     not the page.
     """
-    ship_package(pages.sparkSession)
-    cards = pages.filter(F.col("html").isNotNull()).select(*_PAGE_COLS).mapInPandas(
-        _cards_of_pages, _CARD_SCHEMA)
+    cards = _split_pages(pages, _cards_of_pages, _CARD_SCHEMA)
     return cards.select(
         "crawl_id", "page", "position", "city", "source_id", "url", "address",
         first_nonzero_price(F.col("price_texts")).alias("price"),
@@ -128,10 +151,7 @@ def extract_cards_basic(pages: DataFrame) -> DataFrame:
 
     The page's fetch time is both the listing date and the scrape time.
     """
-    ship_package(pages.sparkSession)
-    cards = pages.filter(F.col("html").isNotNull()).select(*_PAGE_COLS).mapInPandas(
-        _basic_cards_of_pages, _BASIC_SCHEMA)
-    return _typed_basic_cards(cards)
+    return _typed_basic_cards(_split_pages(pages, _basic_cards_of_pages, _BASIC_SCHEMA))
 
 
 def _typed_basic_cards(cards: DataFrame) -> DataFrame:
@@ -186,9 +206,7 @@ def paginated_cards(pages: DataFrame, max_pages: int, basic: bool = False) -> tu
     spark = pages.sparkSession
     pages, path = pages.filter(F.col("page") <= max_pages), work_dir(spark, "page-cards")
     if basic:
-        ship_package(spark)
-        pages.filter(F.col("html").isNotNull()).select(*_PAGE_COLS).mapInPandas(
-            _both_layouts_of_pages, _BOTH_SCHEMA).write.parquet(path)
+        _split_pages(pages, _both_layouts_of_pages, _BOTH_SCHEMA).write.parquet(path)
         counted = spark.read.parquet(path)
         cards = _typed_basic_cards(counted.select("crawl_id", "page", "city", "fetched_at", F.inline("basic")))
     else:

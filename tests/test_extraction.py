@@ -62,6 +62,23 @@ def test_cards_are_handed_on_before_all_pages_are_read():
         assert max(sizes) <= 500 and sum(sizes) == (2400 if html is PAGE else 1200)
 
 
+def test_markup_becomes_text_for_few_pages_at_a_time():
+    """Text of Python can take four times the memory of UTF-8, and Spark refers to a batch until it has read the next."""
+    markup = PAGE + "\N{HOUSE BUILDING}"
+
+    def batches():
+        for _ in range(2):
+            batch = pd.DataFrame({"crawl_id": range(50), "page": 1, "city": "Amsterdam",
+                                  "html": markup.encode("utf-8"), "fetched_at": T})
+            yield batch
+            assert batch["html"].isna().all()
+
+    frames = list(extract._decoded(batches()))
+    assert [len(frame) for frame in frames] == [20, 20, 10] * 2
+    assert [i for frame in frames for i in frame["crawl_id"]] == list(range(50)) * 2
+    assert all((frame["html"] == markup).all() for frame in frames)
+
+
 def test_cards_of_current_layout(spark):
     cards = {r["position"]: r for r in extract.extract_cards(pages(spark, [(1, 1, PAGE)])).collect()}
     assert sorted(cards) == [1, 2]
